@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline import session
+from wardline import schema, session
 from wardline.operators import audit, bronze as bronze_ops, conform, dedup, publish, quality
 from wardline.plans.tables import TableStore
 from wardline.sources import landing
@@ -103,7 +103,7 @@ def silver_job(
     # silver table is touched, and both tables are written from the same rows.
     staged_name = f"silver_validated_{'all' if tenant is None else 'tenant'}"
     store.replace(validated, staged_name)
-    staged = store.read(staged_name)
+    staged = store.read(staged_name, schema.QUARANTINE_COLUMNS)
     valid = quality.valid_rows(staged)
     quarantine = quality.quarantine_rows(staged)
     if tenant is None:
