@@ -434,3 +434,10 @@ def daily_census(spark: SparkSession, folder: str) -> DataFrame:
 
 def admissions_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.admissions_moving_average(_feed(spark, folder).valid)
+
+
+def patient_linkage(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions grouped into persons by shared (tenant, MRN) or name and birth date."""
+    from wardline.operators import linkage
+
+    return linkage.person_ids(_feed(spark, folder).gold)
