@@ -441,3 +441,17 @@ def patient_linkage(spark: SparkSession, folder: str) -> DataFrame:
     from wardline.operators import linkage
 
     return linkage.person_ids(_feed(spark, folder).gold)
+
+
+def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk of return within 30 days for admissions discharged 2025-06-01 .. 2025-12-01."""
+    from wardline.operators import models
+
+    return models.readmission_risk(_feed(spark, folder).gold)
+
+
+def admission_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily admissions per tenant for the four weeks after its last admit day."""
+    from wardline.operators import models
+
+    return models.volume_forecast(_feed(spark, folder).gold)
