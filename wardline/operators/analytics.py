@@ -29,10 +29,15 @@ def monthly_admissions(valid: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_patients(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct MRNs per tenant and month (bounded memory)."""
+def approx_distinct_patients(valid: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimate of distinct MRNs per tenant and month from HLL sketches (bounded memory).
+
+    The DataSketches HLL sketch keeps exact coupons while a group is small and switches to
+    2^lg_config_k registers (about 0.8% relative error at 14) as it grows, so both small and
+    large groups stay well within a few percent.  Sketches merge partially before the shuffle.
+    """
     return valid.groupBy("tenant_id", month_of(F.col("admit_datetime")).alias("month")).agg(
-        F.approx_count_distinct("mrn", rsd).cast("double").alias("patients_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("mrn", lg_config_k)).cast("double").alias("patients_estimate")
     )
 
 

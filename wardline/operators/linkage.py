@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline import session
+
 PATIENT = ["tenant_id", "mrn"]
 IDENTITY = ["_first", "_last", "_dob"]
 
@@ -36,6 +38,7 @@ def identity_keys(gold: DataFrame) -> DataFrame:
 
 def person_ids(gold: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """One row per admission: ``admission_id`` and ``person_id`` (smallest id of its person)."""
+    session.checkpoint_root(gold.sparkSession)
     admissions = identity_keys(gold)
     labels = admissions.groupBy(*PATIENT).agg(F.min("admission_id").alias("label"))
     links = (

@@ -100,6 +100,7 @@ class IncrementalAdmissions:
     def merge(self, lines: DataFrame, batch_ts=None) -> dict[str, int]:
         """Merge one batch of landed lines; returns the number of new rows and touched partitions."""
         session.prepare(self.spark)
+        session.checkpoint_root(self.spark)
         batch_ts = F.current_timestamp() if batch_ts is None else batch_ts
         new_rows = keep_newest(self.batch_rows(lines, batch_ts)).checkpoint()
         if new_rows.isEmpty():
