@@ -455,3 +455,10 @@ def admission_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from wardline.operators import models
 
     return models.volume_forecast(_feed(spark, folder).gold)
+
+
+def stay_length_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted length of stay for admissions from 2025-07-01, learned from earlier ones."""
+    from wardline.operators import models
+
+    return models.stay_predictions(_feed(spark, folder).gold)
