@@ -8,6 +8,7 @@ instead of silently becoming NULL.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -23,6 +24,9 @@ PIPELINE_CONF = {
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
+# Temporary checkpoint folders of local sessions, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings every job of the pipeline depends on."""
@@ -32,19 +36,26 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _local_root(application: str) -> str:
+    if application not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[application] = tempfile.mkdtemp(prefix="wardline-")
+    return _LOCAL_ROOTS[application]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, made the session's checkpoint folder.
 
-    On a cluster this setting names shared storage that every executor can reach.  Only
-    when it is unset (a local session, as in tests) a fresh folder is made and registered.
+    The folder must be one that every executor can reach, so on a cluster the setting is
+    required.  In a local session all tasks run on this machine; there an unset folder is
+    replaced by a fresh temporary one, kept for the life of the session.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="wardline-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = _local_root(context.applicationId)
+    context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
