@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from wardline.llm import repeats, substring_dedup, suffix_dedup
@@ -80,3 +81,16 @@ def test_an_empty_table_gives_an_empty_result(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert suffix_dedup.remove_repeated_bytes(docs).count() == 0
     assert substring_dedup.remove_repeated_passages(docs).count() == 0
+
+
+def test_suffixes_with_equal_prefixes_share_a_group():
+    rnd = np.random.default_rng(3)
+    piece = rnd.integers(97, 99, 400).astype(np.uint8)
+    text = np.concatenate([piece, piece, rnd.integers(97, 99, 300).astype(np.uint8), piece[50:], np.full(90, 97, np.uint8)])
+    starts = rnd.permutation(len(text) - 50)
+    order, group = suffix_dedup.sort_suffixes(text, starts, 50)
+    prefixes = [text[s : s + 50].tobytes() for s in starts[order]]
+    assert sorted(order) == list(range(len(starts)))
+    for i in range(1, len(prefixes)):
+        assert (prefixes[i] == prefixes[i - 1]) == (group[i] == group[i - 1])
+    assert len(set(prefixes)) == len(set(group.tolist()))

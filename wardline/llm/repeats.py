@@ -19,7 +19,7 @@ the data, not in size.  Joins back to the blocks use the bucketed layout and nev
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from wardline import session
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 BLOCKS_PER_BUCKET = 2
 BLOCK_SCHEMA = "block long, ids array<long>, sizes array<long>, body binary"
 
@@ -46,6 +46,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
+BYTE_RANKS = BYTE_CODES.astype(np.uint32)
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -65,30 +66,51 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``codes[start:end]`` for every span, wherever the span lies."""
-    up, down = _powers(max(22, int(len(codes) + 1).bit_length()))
+    up, down = _powers(max(20, int(len(codes) + 1).bit_length()))
     total = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum(codes * up[: len(codes)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts])
 
 
-def gram_hashes(codes: np.ndarray, n: int) -> np.ndarray:
-    """A 64-bit hash of every ``n`` consecutive codes, built by doubling."""
-    if len(codes) < n:
-        return np.empty(0, dtype=np.uint64)
-    base = 0x9E3779B97F4A7C15
+def gram_ranks(codes: np.ndarray, n: int) -> np.ndarray:
+    """A 32-bit hash of every ``n`` consecutive 32-bit codes, built by doubling."""
+    base = 0x9E3779B1
     power, width, done, out = codes, 1, 0, None
-    while True:
+    while done < n:
         if n & width:
             if out is None:
                 out, done = power, width
             else:
                 keep = len(codes) - done - width + 1
-                out = out[:keep] * np.uint64(pow(base, width, 1 << 64)) + power[done : done + keep]
+                out = out[:keep] * np.uint32(pow(base, width, 1 << 32)) + power[done : done + keep]
                 done += width
-        if done == n:
-            return out
-        power = power[:-width] * np.uint64(pow(base, width, 1 << 64)) + power[width:]
-        width *= 2
+        if done < n:
+            power = power[:-width] * np.uint32(pow(base, width, 1 << 32)) + power[width:]
+            width *= 2
+    out = out ^ (out >> np.uint32(15))
+    out *= np.uint32(0x85EBCA6B)
+    out ^= out >> np.uint32(13)
+    return out
+
+
+def fold(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """One 64-bit hash from several 64-bit columns."""
+    out = np.uint64(0)
+    for part in parts:
+        out = mix((out ^ part) * _ODD)
+    return out
+
+
+def loads(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from every position of ``text`` on, as one number (zeros past the end)."""
+    padded = np.concatenate([text, np.zeros(8, dtype=np.uint8)])
+    return np.ndarray(len(text) + 1, dtype=">u8", buffer=padded, strides=(1,))
+
+
+def byte_hashes(loaded: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of ``length`` bytes (8 at least) from each place on."""
+    steps = [*range(0, length - 8, 8), length - 8]
+    return fold(loaded[at + i].astype(np.uint64) for i in steps)
 
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -153,32 +175,43 @@ class Block:
             self.starts, self.stops, self.sizes = words(body, self.byte_ends)
             self.codes = span_hashes(BYTE_CODES[body], self.starts, self.stops)
         else:
-            self.codes, self.sizes = BYTE_CODES[body], sizes
+            self.codes, self.sizes = loads(body)[:-1], sizes
         self.ends = np.cumsum(self.sizes)
         self._runs()
 
+    def hashes(self, at: np.ndarray, length: int) -> np.ndarray:
+        """A 64-bit hash of ``length`` tokens from each place on."""
+        if self.kind.by_word:
+            return fold(self.codes[at + i] for i in range(length))
+        return byte_hashes(self.codes, at, length)
+
     def _runs(self) -> None:
         length, seed = self.kind.length, self.kind.seed
-        count = np.maximum(self.sizes - length + 1, 0)
-        if not count.any():
-            self.first = self.count = self.doc = np.empty(0, dtype=np.int64)
-            self.anchor = np.empty(0, dtype=np.uint64)
+        self.first = self.count = self.doc = self.offset = np.empty(0, dtype=np.int64)
+        self.anchor = np.empty(0, dtype=np.uint64)
+        if not (self.sizes >= length).any():
             return
-        grams = mix(gram_hashes(self.codes, seed))
-        low = np.uint64(0xFFFFFFFF)
-        ranked = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
-        smallest = (sliding_minimum(ranked, length - seed + 1) & low).astype(np.int64)
-        at = ranges(self.ends - self.sizes, count)
-        place = smallest[at]
-        new = np.empty(len(at), dtype=bool)
-        new[0] = True
-        new[1:] = (at[1:] != at[:-1] + 1) | (place[1:] != place[:-1])
+        codes = self.codes.astype(np.uint32) if self.kind.by_word else BYTE_RANKS[self.body]
+        ranks = gram_ranks(codes, seed)
+        smallest = sliding_minimum(ranks, length - seed + 1)
+        # The leftmost smallest seed is the anchor; it changes when it leaves the window on the
+        # left or a smaller one comes in on the right.
+        new = np.ones(len(codes) + 1, dtype=bool)
+        new[1 : len(smallest)] = (smallest[1:] != smallest[:-1]) | (ranks[: len(smallest) - 1] == smallest[:-1])
+        new[len(smallest) + 1 :] = False
+        new[self.ends] = True
+        last = self.ends - length + 1
+        new[last[self.sizes >= length]] = True
         lead = np.flatnonzero(new)
-        self.first = at[lead]
-        self.count = np.diff(lead, append=len(at))
-        self.anchor = grams[place[lead]]
-        self.offset = place[lead] - self.first
-        self.doc = np.searchsorted(self.ends, self.first, side="right")
+        count = np.diff(lead, append=len(new))
+        doc = np.searchsorted(self.ends, lead, side="right")
+        inside = np.flatnonzero(lead < np.append(last, -1)[doc])
+        self.first, self.count, self.doc = lead[inside], count[inside], doc[inside]
+        least = smallest[self.first]
+        self.offset = np.zeros(len(inside), dtype=np.int64)
+        for i in range(length - seed, -1, -1):
+            self.offset[ranks[self.first + i] == least] = i
+        self.anchor = self.hashes(self.first + self.offset, seed)
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct anchors in order, each run's place among them, and whether one recurs here."""
@@ -197,9 +230,9 @@ class Block:
         Texts come in the order of their anchors.  Two runs hold the same text when their
         first and last windows agree; inside one block 64 bits tell texts apart.
         """
-        grams = gram_hashes(self.codes, self.kind.length)
         first, count = self.first[chosen], self.count[chosen]
-        key = mix(grams[first] + count.astype(np.uint64) * _ODD) + grams[first + count - 1]
+        ends = (self.hashes(at, self.kind.length) for at in (first, first + count - 1))
+        key = fold([count.astype(np.uint64), *ends])
         _, lead, place, times = np.unique(
             key, return_index=True, return_inverse=True, return_counts=True
         )
@@ -411,6 +444,13 @@ def repeated_windows(
     return blocks.join(bits, "block", "left").join(masks, "block", "left").mapInArrow(close, schema)
 
 
+def masks(marked: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """One bit mask for each run from a flag for each of its ``count`` windows."""
+    before = np.cumsum(count) - count
+    bit = (np.arange(len(marked)) - np.repeat(before, count)).astype(np.uint32)
+    return np.bitwise_or.reduceat(marked.astype(np.uint32) << bit, before)
+
+
 def binaries(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Consecutive pieces of ``data`` as an Arrow column."""
     offsets = np.zeros(len(sizes) + 1, dtype=np.int32)

@@ -37,9 +37,7 @@ def _extend(length: int, seed: int):
         places = np.bincount(match, weights=np.repeat(texts["times"], count)[order])
         repeated = np.empty(len(order), dtype=bool)
         repeated[order] = places[match] > 1
-        before = np.cumsum(count) - count
-        bit = (np.arange(len(order)) - np.repeat(before, count)).astype(np.uint32)
-        return np.bitwise_or.reduceat(repeated.astype(np.uint32) << bit, before)
+        return repeats.masks(repeated, count)
 
     return resolve
 

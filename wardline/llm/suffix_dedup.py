@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from wardline.llm import repeats
 
 WORD = 8
-SHALLOW = 2 * WORD
+SHALLOW = 3 * WORD
 
 
 def _leads(group: np.ndarray) -> np.ndarray:
@@ -24,76 +24,102 @@ def _leads(group: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
 
 
+class _Groups:
+    """Suffixes in an order that keeps members of a group together; groups are split in place."""
+
+    def __init__(self, starts: np.ndarray):
+        self.order = np.arange(len(starts))
+        self.starts = starts
+        self.group = np.zeros(len(starts), dtype=np.int64)
+        self.number = 1
+
+    def split(self, places: np.ndarray, key: np.ndarray) -> np.ndarray:
+        """Sort the members at ``places`` (whole groups) by a key; returns those still tied."""
+        own = self.group[places]
+        own = np.cumsum(np.concatenate([[0], own[1:] != own[:-1]]))
+        inner = np.argsort(key) if own[0] == own[-1] else np.lexsort((key, own))
+        self.order[places] = self.order[places][inner]
+        own, key = own[inner], key[inner]
+        lead = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (key[1:] != key[:-1])]))
+        members = np.diff(lead, append=len(own))
+        self.group[places] = self.number + np.repeat(np.arange(len(lead)), members)
+        self.number += len(lead)
+        return places[np.repeat(members > 1, members)]
+
+
 def sort_suffixes(text: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Group suffixes by their first ``depth`` bytes (at least 16).
+    """Group suffixes by their first ``depth`` bytes (24 at least).
 
     Returns an order of ``starts`` in which equal prefixes are adjacent, and the group number
     of every place in that order.  All suffixes must have ``depth`` bytes.
     """
-    padded = np.concatenate([text, np.zeros(WORD, dtype=np.uint8)])
-    loaded = np.ndarray(len(text) + 1, dtype=">u8", buffer=padded, strides=(1,))
+    loaded = repeats.loads(text)
+    found = _Groups(starts)
 
-    def word(at: np.ndarray, offset: int) -> np.ndarray:
-        return loaded[at + offset].astype(np.uint64)
+    def word(places: np.ndarray, offset: int) -> np.ndarray:
+        return loaded[starts[found.order[places]] + offset].astype(np.uint64)
 
-    # Shallow: multikey quicksort, one machine word per key.
-    order = np.argsort(word(starts, 0), kind="stable")
-    group = np.zeros(len(order), dtype=np.int64)
+    # Shallow: multikey quicksort, one machine word per key; groups that agree are passed over.
+    tied = np.arange(len(starts))
     for offset in range(0, SHALLOW, WORD):
-        key = word(starts[order], offset)
-        if offset:
-            inner = np.lexsort((key, group))
-            order, key, group = order[inner], key[inner], group[inner]
-        new = np.concatenate([[False], (key[1:] != key[:-1]) | (group[1:] != group[:-1])])
-        group = np.cumsum(new)
+        if len(tied):
+            key, lead = word(tied, offset), _leads(found.group[tied])
+            members = np.diff(lead, append=len(tied))
+            differ = np.bitwise_or.reduceat(key ^ np.repeat(key[lead], members), lead) != 0
+            differ = np.repeat(differ, members)
+            agreed = tied[~differ]
+            if differ.any():
+                agreed = np.concatenate([agreed, found.split(tied[differ], key[differ])])
+                agreed.sort()
+            tied = agreed
 
     # Deep: blind tries over the groups still tied, all groups at once.
-    size = np.bincount(group)
-    open_places = np.flatnonzero(size[group] > 1)
-    while len(open_places):
-        at, own = starts[order[open_places]], group[open_places]
-        lead = _leads(own)
-        members = np.diff(lead, append=len(own))
+    while len(tied):
+        lead = _leads(found.group[tied])
+        members = np.diff(lead, append=len(tied))
         parts_at = np.full(len(lead), depth, dtype=np.int64)
         for offset in range(SHALLOW, depth, WORD):
-            apart = word(at, offset) ^ np.repeat(word(at[lead], offset), members)
-            apart = np.bitwise_or.reduceat(apart, lead)
+            key = word(tied, offset)
+            apart = np.bitwise_or.reduceat(key ^ np.repeat(key[lead], members), lead)
             if depth - offset < WORD:
                 apart &= np.uint64(((1 << 8 * (depth - offset)) - 1) << 8 * (WORD - depth + offset))
             hit = np.flatnonzero((apart != 0) & (parts_at == depth))
-            first = apart[hit].astype(">u8").view(np.uint8).reshape(-1, WORD) != 0
-            parts_at[hit] = offset + first.argmax(axis=1)
+            bytes_apart = apart[hit].astype(">u8").view(np.uint8).reshape(-1, WORD) != 0
+            parts_at[hit] = offset + bytes_apart.argmax(axis=1)
         branching = np.repeat(parts_at < depth, members)
         if not branching.any():
             break
+        places = tied[branching]
         skip = np.repeat(parts_at, members)[branching]
-        places, own = open_places[branching], own[branching]
-        branch = text[at[branching] + skip]
-        inner = np.lexsort((branch, own))
-        order[places] = order[places][inner]
-        own, branch = own[inner], branch[inner]
-        new = np.concatenate([[True], (own[1:] != own[:-1]) | (branch[1:] != branch[:-1])])
-        group[places] = group[-1] + 1 + np.cumsum(new) + (group.max() - group[-1])
-        size = np.bincount(np.cumsum(new) - 1)
-        open_places = places[np.repeat(size > 1, size)]
-    return order, group
+        tied = found.split(places, text[starts[found.order[places]] + skip])
+    return found.order, found.group
 
 
 def _held_earlier(depth: int):
     """Bit masks of the windows whose bytes also start in a document with a smaller id."""
 
     def resolve(texts: dict[str, np.ndarray]) -> np.ndarray:
+        text, least = texts["text"], texts["least"]
         size, count = texts["size"].astype(np.int64), texts["count"].astype(np.int64)
-        starts = repeats.ranges(np.cumsum(size) - size, count)
-        order, group = sort_suffixes(texts["text"], starts, depth)
-        least = np.repeat(texts["least"], count)
-        lead = _leads(group)
-        smallest = np.repeat(np.minimum.reduceat(least[order], lead), np.diff(lead, append=len(group)))
-        earlier = np.empty(len(order), dtype=bool)
-        earlier[order] = smallest < least[order]
-        before = np.cumsum(count) - count
-        bit = (np.arange(len(order)) - np.repeat(before, count)).astype(np.uint32)
-        return np.bitwise_or.reduceat(earlier.astype(np.uint32) << bit, before)
+        first = np.cumsum(size) - size
+        # Equal texts from several blocks are sorted once, for the smallest of their documents.
+        loaded = repeats.loads(text)
+        ends = (repeats.byte_hashes(loaded, at, depth) for at in (first, first + count - 1))
+        _, lead, place = np.unique(
+            repeats.fold([count.astype(np.uint64), *ends]), return_index=True, return_inverse=True
+        )
+        owner = np.full(len(lead), np.iinfo(np.int64).max)
+        np.minimum.at(owner, place, least)
+        windows = count[lead]
+        order, group = sort_suffixes(text, repeats.ranges(first[lead], windows), depth)
+        runs = _leads(group)
+        smallest = np.empty(len(order), dtype=np.int64)
+        smallest[order] = np.repeat(
+            np.minimum.reduceat(np.repeat(owner, windows)[order], runs), np.diff(runs, append=len(order))
+        )
+        before = np.cumsum(windows) - windows
+        earlier = smallest[repeats.ranges(before[place], count)] < np.repeat(least, count)
+        return repeats.masks(earlier, count)
 
     return resolve
 
