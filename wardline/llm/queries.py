@@ -5,13 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import substring_dedup, suffix_dedup
+from wardline.llm import (
+    decontamination,
+    line_dedup,
+    pii,
+    quality_rules,
+    sharding,
+    substring_dedup,
+    suffix_dedup,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def shared_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the long lines that five documents or more share."""
+    found = line_dedup.drop_shared_lines(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the words and items that they share with the benchmark."""
+    docs, benchmark = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    found = decontamination.find_benchmark_text(docs, benchmark)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def uniform_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents shuffled uniformly into 40 shards of equal row counts."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return sharding.shard_rows(docs, "doc_id", 40).select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the 50-byte strings that an earlier document holds."""
     found = suffix_dedup.remove_repeated_bytes(_table(spark, folder, "documents"))
@@ -30,3 +72,25 @@ def substring_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether it stays."""
+    found = quality_rules.judge_documents(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", *quality_rules.MEASURES, "base_failed", "kept", "n_common_words", "depleted"
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document, as text and as a digest of the fixed patterns."""
+    found = pii.find_identifiers(_table(spark, folder, "documents"))
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [
+        F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+        for kind in pii.KINDS
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
