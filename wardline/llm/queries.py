@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from wardline.llm import (
     decontamination,
+    html_extraction,
     line_dedup,
+    ngram_join,
     pii,
     quality_rules,
+    sentence_pieces,
     sharding,
     substring_dedup,
     suffix_dedup,
@@ -98,3 +101,26 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed("base"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def article_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_extraction.main_text(_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document."""
+    return ngram_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as sampled subword pieces, and whether they spell its text again."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = sentence_pieces.decode(sentence_pieces.encode(docs))
+    return found.select(
+        "doc_id",
+        F.size("pieces").cast("long").alias("n_pieces"),
+        "pieces",
+        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
+    )
