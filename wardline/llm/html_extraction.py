@@ -19,9 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline import session
 from wardline.llm import repeats
 from wardline.sources.small import broadcast_if_small
 
@@ -105,9 +107,7 @@ def blocks(page: str) -> list[tuple[str, bool, bool, str]]:
 
 
 def _token_hash(kind: str, value: str) -> int:
-    return int(repeats.span_hashes(
-        repeats.BYTE_CODES[np.frombuffer(f"{kind}:{value}".encode(), dtype=np.uint8)], np.array([0]), np.array([len(kind) + 1 + len(value.encode())])
-    ).view(np.int64)[0])
+    return xxhash.xxh3_64_intdigest(f"{kind}:{value}") >> 1
 
 
 def host_of(url: str) -> F.Column:
@@ -147,11 +147,13 @@ def templates(pages: DataFrame, min_pages: int) -> DataFrame:
                 }
             )
 
+    session.checkpoint_root(pages.sparkSession)
     tokens = (
         pages.select("id", "host", "html")
         .mapInArrow(count, "host string, kind string, token long, vector long, size long")
         .groupBy("host", "kind", "token")
         .agg(F.expr(f"sum(cast(vector as decimal(38,0))) % {1 << 62}").alias("vector"), F.sum("size").alias("size"))
+        .checkpoint()
     )
     every = tokens.where("kind = 'page'").select("host", F.col("vector").alias("whole"))
     many = pages.groupBy("host").count().where(F.col("count") >= min_pages).select("host")

@@ -26,11 +26,12 @@ from pyspark.sql import types as T
 from wardline.llm import repeats
 
 SPACE_MARK = "▁"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 3 << 20
+DRAW_BITS = 40
 
 
 class Vocabulary:
-    """Pieces as bytes, their log weights, and prefixes for growing matches byte by byte."""
+    """Pieces as bytes, their log weights, and a trie that finds them."""
 
     def __init__(self, model: bytes):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -50,56 +51,49 @@ class Vocabulary:
         ranked = len(normal) > 1 and all(scores[i] == int(scores[i]) for i in normal.values())
         self.weight = -np.log(np.maximum(-scores, 0) + 2) if ranked else scores
         self.weight[self.bytes] = self.weight[list(normal.values())].min() - 1
-        prefixes = {t[:n]: -1 for t in normal for n in range(1, len(t))} | normal
-        self.steps = []
-        for n in range(1, max(map(len, prefixes)) + 1):
-            own = [(self._hash(p), i) for p, i in prefixes.items() if len(p) == n]
-            hashes, ids = np.array([h for h, _ in own], dtype=np.uint64), np.array([i for _, i in own])
-            order = np.argsort(hashes)
-            self.steps.append((hashes[order], ids[order]))
+        # A trie over the pieces' bytes: next state by state and byte (0: none), and its piece or -1.
+        states = {b"": 0}
+        for text in normal:
+            for n in range(1, len(text) + 1):
+                states.setdefault(text[:n], len(states))
+        self.after = np.zeros((len(states), 256), dtype=np.int32)
+        self.piece = np.full(len(states), -1, dtype=np.int32)
+        for text, state in states.items():
+            if text:
+                self.after[states[text[:-1]], text[-1]] = state
+                self.piece[state] = normal.get(text, -1)
         self.size = np.array([len(t) for t in self.texts], dtype=np.int64)
         self.start = np.cumsum(self.size) - self.size
         self.joined = np.frombuffer(b"".join(self.texts), dtype=np.uint8)
 
-    @staticmethod
-    def grow(hashes: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        return repeats.mix((hashes ^ repeats.BYTE_CODES[byte]) * np.uint64(0x9E3779B97F4A7C15))
-
-    def _hash(self, text: bytes) -> int:
-        h = np.zeros(1, dtype=np.uint64)
-        for b in text:
-            h = self.grow(h, np.array([b]))
-        return int(h[0])
-
-    def edges(self, text: np.ndarray, unit_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and piece of every lattice edge; ``unit_end`` bounds the edges from a byte."""
-        at, hashes = np.arange(len(text)), np.zeros(len(text), dtype=np.uint64)
-        starts, ends, ids = [], [], []
-        for n, (known, pieces) in enumerate(self.steps):
-            inside = at + n < unit_end[at]
-            at, hashes = at[inside], hashes[inside]
-            hashes = self.grow(hashes, text[at + n])
-            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            found = known[place] == hashes
-            at, hashes, piece = at[found], hashes[found], pieces[place[found]]
+    def edges(self, text: np.ndarray, unit_end: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each piece length from 1 up, where pieces of that length start, and which they are.
+
+        ``unit_end`` bounds the pieces from a byte on.
+        """
+        at, state, found = np.arange(len(text), dtype=np.int32), np.zeros(len(text), dtype=np.int32), []
+        while len(at):
+            state = self.after[state, text[at + len(found)]]
+            known = state > 0
+            at, state = at[known], state[known]
+            piece = self.piece[state]
             whole = piece >= 0
-            starts.append(at[whole])
-            ends.append(at[whole] + n + 1)
-            ids.append(piece[whole])
+            found.append((at[whole], piece[whole]))
+            inside = at + len(found) < unit_end[at]
+            at, state = at[inside], state[inside]
         # Characters without a piece of their own are spelt in bytes.
         lead = np.flatnonzero((text & 0xC0) != 0x80)
         length = np.diff(lead, append=len(text))
-        has = np.zeros(len(text), dtype=bool)
-        width = np.zeros(len(text), dtype=np.int64)
+        width = np.zeros(len(text), dtype=np.int8)
         width[lead] = length
-        for s, e in zip(starts, ends):
-            has[s[e - s == width[s]]] = True
-        spelt = np.flatnonzero(np.repeat(~has[lead], length))
-        return (
-            np.concatenate([*starts, spelt]),
-            np.concatenate([*ends, spelt + 1]),
-            np.concatenate([*ids, self.bytes[text[spelt]]]),
-        )
+        for n, (start, _) in enumerate(found[:4], 1):
+            width[start[width[start] == n]] = 0
+        spelt = np.flatnonzero(np.repeat(width[lead] > 0, length)).astype(np.int32)
+        if len(spelt):
+            start = np.concatenate([found[0][0], spelt]) if found else spelt
+            piece = np.concatenate([found[0][1], self.bytes[text[spelt]]]) if found else self.bytes[text[spelt]]
+            found[:1] = [(start, piece)]
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -118,38 +112,53 @@ def units_of(body: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def forward(vocab: Vocabulary, text: np.ndarray, first: np.ndarray, size: np.ndarray, power: float):
-    """Lattice edges ordered by end, with cumulative probabilities among edges of one end.
+    """Probabilities of the last piece, given that a segmentation reaches a byte of its unit.
 
-    Returns each edge's length and piece, and ``end number + cumulative probability``, a sorted
-    array in which one search draws an edge.
+    Returns the place of the first edge into each byte, and for every edge its length, its piece
+    and the probability of it and the edges before it.
     """
-    owner_end = np.repeat(first + size, size)
-    start, end, piece = vocab.edges(text, owner_end)
-    weight = vocab.weight[piece] * power
-    depth = end - np.repeat(first, size)[start]
-    order = np.lexsort((end, depth))
-    start, end, piece, weight, depth = start[order], end[order], piece[order], weight[order], depth[order]
-    total = np.zeros(len(text) + 1)  # log weight of all ways to reach each byte of a unit
-    base = np.zeros(len(text), dtype=bool)
-    base[first] = True
-    cuts = np.flatnonzero(np.diff(depth, prepend=0))
-    for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(depth)]):
-        ways = np.where(base[start[a:b]], 0.0, total[start[a:b]]) + weight[a:b]
-        lead = np.flatnonzero(np.diff(end[a:b], prepend=-1))
-        count = np.diff(lead, append=b - a)
-        most = np.maximum.reduceat(ways, lead)
-        summed = np.log(np.add.reduceat(np.exp(ways - np.repeat(most, count)), lead)) + most
-        # A unit's last byte is the next unit's first; starts of units count as zero above.
-        total[end[a:b][lead]] = summed
-        weight[a:b] = np.exp(ways - np.repeat(summed, count))
-    order = np.argsort(end, kind="stable")
-    end, share = end[order], weight[order]
-    running = np.cumsum(share)
-    lead = np.flatnonzero(np.diff(end, prepend=-1))
-    count = np.diff(lead, append=len(end))
-    running -= np.repeat(running[lead] - share[lead], count)
-    running /= np.repeat(running[lead + count - 1], count)
-    return (end - start[order]), piece[order], end + np.minimum(running, 1.0) * (1 - 2.0**-20)
+    # Bytes are numbered by their distance from the start of their unit, so that each step of the
+    # filter works on neighbours.
+    unit = np.repeat(first, size)
+    depth = np.arange(len(text)) - unit
+    narrow = depth.astype(np.int16) if size.max() < 1 << 15 else depth
+    by_depth = np.argsort(narrow, kind="stable")
+    number = np.empty(len(text), dtype=np.int32)
+    number[by_depth] = np.arange(len(text), dtype=np.int32)
+    found = vocab.edges(text, np.repeat(first + size, size).astype(np.int32))
+    ends = [number[start + n] for n, (start, _) in enumerate(found)]
+    into = np.zeros(len(text) + 1, dtype=np.int64)
+    for end in ends:
+        into[1:] += np.bincount(end, minlength=len(text))
+    np.cumsum(into, out=into)
+    free, edges = into[:-1].copy(), int(into[-1])
+    length, piece, before = np.empty(edges, np.int8), np.empty(edges, np.int32), np.empty(edges, np.int32)
+    for n, (end, (start, own)) in enumerate(zip(ends, found), 1):
+        # One start gives one edge of a length, so ends are distinct as well.
+        place = free[end]
+        free[end] += 1
+        length[place], piece[place] = n, own
+        before[place] = np.where(start == unit[start], len(text), number[start - 1])
+    share = vocab.weight[piece] * power
+    total = np.zeros(len(text) + 1)  # log weight of all ways to reach each byte; last: a unit's start
+    reached = np.flatnonzero(np.diff(into))  # no piece ends inside a character
+    lead, count = into[reached], np.diff(into)[reached]
+    steps = np.searchsorted(narrow[by_depth[reached]], np.arange(int(size.max()) + 1))
+    for a, b in zip(steps[:-1].tolist(), steps[1:].tolist()):
+        if a == b:
+            continue
+        low, high = lead[a], lead[b - 1] + count[b - 1]
+        ways = share[low:high] + total[before[low:high]]
+        most = np.maximum.reduceat(ways, lead[a:b] - low)
+        ways = np.exp(ways - np.repeat(most, count[a:b]))
+        summed = np.add.reduceat(ways, lead[a:b] - low)
+        total[reached[a:b]] = np.log(summed) + most
+        share[low:high] = ways / np.repeat(summed, count[a:b])
+    # Whole numbers add up alike in every batch, so draws do not depend on the batch.
+    running = np.cumsum((share * (1 << DRAW_BITS)).astype(np.int64))
+    running -= np.repeat(np.concatenate([[0], running])[lead], count)
+    running[lead + count - 1] = 1 << DRAW_BITS  # a draw never passes the last edge
+    return into[:-1][number], length, piece, running
 
 
 def sample(vocab: Vocabulary, body: np.ndarray, ends: np.ndarray, keys: np.ndarray, power: float) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +172,7 @@ def sample(vocab: Vocabulary, body: np.ndarray, ends: np.ndarray, keys: np.ndarr
     own_size = size[lead]
     own_first = np.cumsum(own_size) - own_size
     text = body[repeats.ranges(first[lead], own_size)]
-    length, piece, ladder = forward(vocab, text, own_first, own_size, power)
+    into, length, piece, running = forward(vocab, text, own_first, own_size, power)
     begins = ends - np.diff(ends, prepend=0)
     doc = np.searchsorted(ends, first, side="right")
     out = np.full(len(body), -1, dtype=np.int32)
@@ -173,8 +182,12 @@ def sample(vocab: Vocabulary, body: np.ndarray, ends: np.ndarray, keys: np.ndarr
         # A uniform number for this row and this place in its text.
         place = (at - begins[doc[live]]).astype(np.uint64)
         draw = repeats.mix(repeats.mix(keys[doc[live]] ^ place * np.uint64(0x9E3779B97F4A7C15)) + place)
-        u = (draw >> np.uint64(11)).astype(np.float64) * 2.0**-53
-        edge = np.searchsorted(ladder, (at + shift) + u * (1 - 2.0**-20))
+        u = (draw >> np.uint64(64 - DRAW_BITS)).astype(np.int64)
+        edge = into[at + shift - 1]
+        passed = np.flatnonzero(running[edge] <= u)
+        while len(passed):
+            edge[passed] += 1
+            passed = passed[running[edge[passed]] <= u[passed]]
         at = at - length[edge]
         left = left - length[edge]
         out[at] = piece[edge]
