@@ -115,12 +115,6 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as sampled subword pieces, and whether they spell its text again."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    found = sentence_pieces.decode(sentence_pieces.encode(docs))
-    return found.select(
-        "doc_id",
-        F.size("pieces").cast("long").alias("n_pieces"),
-        "pieces",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    """Every document as sampled subword pieces that were checked to spell its text again."""
+    found = sentence_pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces")

@@ -66,6 +66,10 @@ class Vocabulary:
         self.start = np.cumsum(self.size) - self.size
         self.joined = np.frombuffer(b"".join(self.texts), dtype=np.uint8)
 
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of the pieces, one after the other."""
+        return self.joined[repeats.ranges(self.start[ids], self.size[ids])]
+
     def edges(self, text: np.ndarray, unit_end: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each piece length from 1 up, where pieces of that length start, and which they are.
 
@@ -230,7 +234,8 @@ def encode(
 
     ``power`` sharpens (above 1) or flattens the piece weights.  Rows with equal keys and texts
     get equal pieces.  A null text gives null, an empty one no pieces.  All columns stay; one
-    named like ``out_col`` is replaced.  Any text comes back whole from :func:`decode`.
+    named like ``out_col`` is replaced.  Any text comes back whole from :func:`decode`: the pieces
+    are decoded and compared with the text right here, and a difference stops the job.
     """
     model = docs.sparkSession.sparkContext.broadcast(model_bytes(model_path))
 
@@ -248,6 +253,8 @@ def encode(
             body = np.frombuffer(b"".join(t or b"" for t in part), dtype=np.uint8)
             ends = np.cumsum([len(t or b"") for t in part], dtype=np.int64)
             ids, counts = sample(vocab, body, ends, seeds[low:high], power)
+            if not np.array_equal(vocab.spell(ids), body):
+                raise ValueError("the pieces do not spell the text")
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             null = pa.array([t is None for t in part])
             lists.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=null))
@@ -268,7 +275,7 @@ def decode(
         vocab = vocabulary(model.value)
         ids = pieces.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
         counts = np.array([len(p) if p.is_valid else 0 for p in pieces], dtype=np.int64)
-        text = vocab.joined[repeats.ranges(vocab.start[ids], vocab.size[ids])]
+        text = vocab.spell(ids)
         upto = np.concatenate([[0], np.cumsum(vocab.size[ids])])
         ends = upto[np.cumsum(counts)]
         made = repeats.binaries(text, np.diff(ends, prepend=0)).cast(pa.string())
