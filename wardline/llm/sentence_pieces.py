@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from wardline.llm import repeats
 
 SPACE_MARK = "▁"
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 3 << 19
 DRAW_BITS = 40
 
 
@@ -241,22 +241,18 @@ def encode(
 
     def make(texts: pa.Array, keys: pa.Array) -> pa.Array:
         vocab, lists = vocabulary(model.value), []
-        raw = [t.encode() if t is not None else None for t in texts.to_pylist()]
         seeds = keys.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        at = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset :][: len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
         low = 0
-        while low < len(raw):
-            high, size = low, 0
-            while high < len(raw) and (high == low or size + len(raw[high] or b"") <= SLICE_BYTES):
-                size += len(raw[high] or b"")
-                high += 1
-            part = raw[low:high]
-            body = np.frombuffer(b"".join(t or b"" for t in part), dtype=np.uint8)
-            ends = np.cumsum([len(t or b"") for t in part], dtype=np.int64)
+        while low < len(texts):
+            high = max(low + 1, int(np.searchsorted(at, at[low] + SLICE_BYTES, side="right")) - 1)
+            body, ends = data[at[low] : at[high]], (at[low + 1 : high + 1] - at[low]).astype(np.int64)
             ids, counts = sample(vocab, body, ends, seeds[low:high], power)
             if not np.array_equal(vocab.spell(ids), body):
                 raise ValueError("the pieces do not spell the text")
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            null = pa.array([t is None for t in part])
+            null = texts.slice(low, high - low).is_null()
             lists.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=null))
             low = high
         return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
