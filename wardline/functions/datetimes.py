@@ -1,13 +1,9 @@
-"""Multi-format date and timestamp parsing as Spark column expressions.
+"""Dates and times of the feeds as Spark column expressions.
 
-Tenants write dates year-first or day-first and times with or without seconds.  A value is
-read with the first accepted format that matches the whole text: two-digit day, month, hour,
-minute and second fields, a four-digit year, and a real calendar date.  Anything else
-(padding, one-digit parts, a 'T' separator, fractions, zones) is NULL.  The text is not
-trimmed before parsing, so a padded date does not parse.
-
-Each format is guarded by a full-match pattern of its shape, so the formatter never sees a
-value of another width (Java's year field would otherwise accept more than four digits).
+Tenants write dates year-first or day-first and times with or without seconds.  A text of one of
+those shapes is first brought into the one canonical form, then parsed once.  Every other text
+(padding, one-digit parts, a 'T' separator, fractions, zones) and every date that is not in the
+calendar is NULL.  The text is not trimmed, so a padded date does not parse.
 """
 
 from __future__ import annotations
@@ -15,38 +11,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted birth-date formats, in the order they are tried, with the shape each must match.
-DATE_FORMATS = [
-    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-    ("dd-MM-yyyy", r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"),
-]
+DAY = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}-[0-9]{2}-[0-9]{4})"
+DAY_FIRST = r"\A([0-9]{2})-([0-9]{2})-([0-9]{4})"
+
 
-# Accepted admit and discharge time formats, in the order they are tried.
-TIMESTAMP_FORMATS = [
-    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-    ("dd-MM-yyyy HH:mm:ss", r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-    ("yyyy-MM-dd HH:mm", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"),
-    ("dd-MM-yyyy HH:mm", r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}$"),
-]
+def _year_first(text: Column) -> Column:
+    return F.regexp_replace(text, DAY_FIRST, "$3-$2-$1")
 
 
-def parse_date_multi_format(text: Column) -> Column:
-    """DATE from the first accepted date format that fits, else NULL."""
-    return F.coalesce(
-        *[F.when(text.rlike(shape), F.try_to_date(text, fmt)) for fmt, shape in DATE_FORMATS]
-    )
+def read_date(text: Column) -> Column:
+    """The DATE a text spells, or NULL."""
+    return F.when(text.rlike(rf"\A{DAY}\z"), F.try_to_date(_year_first(text), "yyyy-MM-dd"))
 
 
-def parse_timestamp_multi_format(text: Column) -> Column:
-    """TIMESTAMP (session zone, pinned to UTC) from the first accepted format, else NULL."""
-    return F.coalesce(
-        *[
-            F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt)))
-            for fmt, shape in TIMESTAMP_FORMATS
-        ]
-    )
+def read_time(text: Column) -> Column:
+    """The TIMESTAMP (session zone, pinned to UTC) a text spells, or NULL."""
+    seconds = F.when(F.length(text) == 16, F.lit(":00")).otherwise(F.lit(""))
+    full = F.concat(_year_first(text), seconds)
+    shape = rf"\A{DAY} [0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}})?\z"
+    return F.when(text.rlike(shape), F.try_to_timestamp(full, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
 def is_unparsed(raw: Column, parsed: Column) -> Column:
-    """A non-blank text (after trimming spaces) that no accepted format could read."""
+    """A non-blank text (after trimming spaces) that spells no date or time."""
     return raw.isNotNull() & (F.trim(raw) != F.lit("")) & parsed.isNull()

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ICD-10 code shape: letter, digit, digit or letter, then an optional dot and 1-4 characters.
-ICD10_PATTERN = r"^[A-Z][0-9][0-9A-Z](\.[0-9A-Z]{1,4})?$"
+ICD10_PATTERN = r"^[A-Z][0-9][0-9A-Z](\.[0-9A-Z]{1,4})?\z"
 
 # Gender codes the feed allows after trimming and upper-casing.
 GENDER_CODES = ["M", "F", "O", "U"]

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from wardline.functions.datetimes import (
     is_unparsed,
-    parse_date_multi_format,
-    parse_timestamp_multi_format,
+    read_date,
+    read_time,
 )
 from wardline.functions.stats import whole_days_between
 from wardline.schema import RAW_FIELDS
@@ -44,21 +44,21 @@ def raw_duplicates(bronze: DataFrame) -> DataFrame:
 
 def unparsed_birth_dates(bronze: DataFrame) -> DataFrame:
     raw = F.col("date_of_birth")
-    return bronze.where(is_unparsed(raw, parse_date_multi_format(raw))).select(
+    return bronze.where(is_unparsed(raw, read_date(raw))).select(
         "tenant_id", "mrn", "date_of_birth"
     )
 
 
 def unparsed_admit_times(bronze: DataFrame) -> DataFrame:
     raw = F.col("admit_datetime")
-    return bronze.where(is_unparsed(raw, parse_timestamp_multi_format(raw))).select(
+    return bronze.where(is_unparsed(raw, read_time(raw))).select(
         "tenant_id", "mrn", "admit_datetime"
     )
 
 
 def unparsed_discharge_times(bronze: DataFrame) -> DataFrame:
     raw = F.col("discharge_datetime")
-    return bronze.where(is_unparsed(raw, parse_timestamp_multi_format(raw))).select(
+    return bronze.where(is_unparsed(raw, read_time(raw))).select(
         "tenant_id", "mrn", "discharge_datetime", "source_path"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.functions.datetimes import parse_date_multi_format, parse_timestamp_multi_format
+from wardline.functions.datetimes import read_date, read_time
 from wardline.schema import CLEANSED_COLUMNS, SILVER_CONTRACT
 
 TRIMMED_COLUMNS = [
@@ -52,11 +52,11 @@ def cleanse(bronze: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     columns = {name: F.trim(c(name)) for name in TRIMMED_COLUMNS}
     columns.update(
         {
-            "date_of_birth": parse_date_multi_format(c("date_of_birth")),
+            "date_of_birth": read_date(c("date_of_birth")),
             "date_of_birth_raw": F.trim(c("date_of_birth")),
             "gender": F.upper(F.trim(c("gender"))),
-            "admit_datetime": parse_timestamp_multi_format(c("admit_datetime")),
-            "discharge_datetime": parse_timestamp_multi_format(c("discharge_datetime")),
+            "admit_datetime": read_time(c("admit_datetime")),
+            "discharge_datetime": read_time(c("discharge_datetime")),
             "length_of_stay_days": stay_days(c("length_of_stay_days")),
             "source_path": c("source_path"),
             "ingest_ts": c("ingest_ts"),

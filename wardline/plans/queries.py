@@ -81,7 +81,8 @@ def ignored_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def ragged_records(spark: SparkSession, folder: str) -> DataFrame:
     feed = _feed(spark, folder)
-    records = bronze_ops.feed_records(feed.lines, feed.feeds, with_field_count=True)
+    feeds = landing.once_per_folder(feed.feeds)
+    records = bronze_ops.feed_records(feed.lines, feeds, with_field_count=True)
     return audit.ragged_files(records)
 
 

@@ -64,20 +64,10 @@ def feed_folders(feeds: DataFrame) -> DataFrame:
     )
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a batch scan that yields fewer partitions than the cluster has cores.
-
-    A landing table stored as one large row group is read by a single task, which would
-    then parse every line alone.  Such a scan is redistributed round-robin before parsing;
-    a scan that is already split (the normal case at scale) is left untouched, so no shuffle
-    is added there.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def once_per_folder(feeds: DataFrame) -> DataFrame:
+    """Feeds without repeated (tenant, folder) pairs, for reports that count a file once."""
+    folder = normalized_folder(F.col("source_path"))
+    return feeds.withColumn("source_path", folder).dropDuplicates(["tenant_id", "source_path"])
 
 
 def feed_lines(lines: DataFrame, feeds: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -93,7 +83,6 @@ def feed_lines(lines: DataFrame, feeds: DataFrame, columns: list[str] | None = N
         folder_of(F.col("file_path")).alias("file_folder"),
         name_of(F.col("file_path")).alias("file_name"),
     ).where(is_feed_file_name(F.col("file_name")))
-    located = spread_narrow_scan(located)
     folders = broadcast_if_small(feed_folders(feeds))
     joined = located.join(folders, located["file_folder"] == folders["feed_folder"], "inner")
     return joined.select("tenant_id", "tenant_name", "feed_folder", *keep)

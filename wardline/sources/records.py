@@ -19,7 +19,8 @@ EXPECTED_FIELDS = len(RAW_FIELDS)
 
 # A quoted field: an opening quote at the start of a field, then anything up to the closing
 # quote (doubled quotes stay inside) or to the end of an unterminated line.
-_QUOTED_FIELD = r'(?<=^|,)"(?:[^"]|"")*(?:"|$)'
+# Possessive loops keep the matcher from recursing on very long fields.
+_QUOTED_FIELD = r'(?<=^|,)"[^"]*+(?:""[^"]*+)*+(?:"|$)'
 
 
 def is_blank(line: Column) -> Column:

@@ -144,7 +144,7 @@ def read_hourly_admissions(spark: SparkSession, output: str) -> DataFrame:
 
 def file_scores(lines: DataFrame, tenant_config: DataFrame, as_of) -> DataFrame:
     """Per arriving file: records and records failing at least one rule (no de-duplication)."""
-    feeds = landing.require_feeds(landing.active_feeds(tenant_config))
+    feeds = landing.once_per_folder(landing.require_feeds(landing.active_feeds(tenant_config)))
     records = bronze_ops.feed_records(lines, feeds)
     stamped = bronze_ops.stamp_lineage(records, F.current_timestamp(), extra=("landed_at",))
     cleansed = conform.cleanse(stamped, extra=("landed_at",))
