@@ -13,7 +13,6 @@ quarantine keep identifying values unmasked.  Masked output is not de-identified
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,30 +89,36 @@ def masked_admissions(
     policies: DataFrame,
     reader: str | None = None,
     group: str = AUTHORIZED_GROUP,
+    view: str = "masked_admissions",
 ) -> DataFrame:
     """Gold admissions as ``reader`` may see them (``None``: the session's current user).
 
-    Returns the masked view's rows; filters applied to the result see masked values.
+    Creates the session view ``view`` over the masked rows and returns it; filters see masked
+    values, and no view of the clear rows stays behind.  A policy that names an unknown mask
+    stops the call, so that no column is shown in clear by mistake.
     """
     spark = gold.sparkSession
     define_mask_functions(spark)
     masks = bound_masks(policies)
-    suffix = uuid.uuid4().hex[:10]
-    gold_view, members_view = f"_gold_admissions_{suffix}", f"_phi_members_{suffix}"
-    gold.createOrReplaceTempView(gold_view)
-    members.createOrReplaceTempView(members_view)
+    unknown = sorted(str(m) for m in masks.values() if m not in ("mask_string", "mask_date"))
+    if unknown:
+        raise ValueError(f"mask policies name unknown masks: {', '.join(unknown)}")
     visible = (
-        f"(SELECT count(1) > 0 FROM {members_view} "
-        f"WHERE user_name = coalesce(:reader, current_user()) AND group_name = :grp)"
+        "(SELECT count(1) > 0 FROM {members} "
+        "WHERE user_name = coalesce(:reader, current_user()) AND group_name = :grp)"
     )
     select_list = []
     for column in GOLD_COLUMNS:
         mask = masks.get(column)
-        if mask in ("mask_string", "mask_date"):
+        if mask:
             select_list.append(f"{mask}({column}, {visible}) AS {column}")
         else:
             select_list.append(column)
-    return spark.sql(
-        f"SELECT {', '.join(select_list)} FROM {gold_view}",
+    masked = spark.sql(
+        f"SELECT {', '.join(select_list)} FROM {{gold}}",
         args={"reader": reader, "grp": group},
+        gold=gold,
+        members=members,
     )
+    masked.createOrReplaceTempView(view)
+    return spark.table(view)

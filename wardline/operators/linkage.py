@@ -4,12 +4,9 @@ Two admissions belong to one person when they share (tenant, MRN), or when both
 same first name, last name (compared lower-cased) and birth date.  Persons are the connected
 components of these links, labelled by their smallest admission id.
 
-The components are found by iterative minimum-label propagation on a bipartite graph of
-patients (tenant, MRN) and identity keys (names and birth date).  Admissions of one patient
-are collapsed first, so the graph has one node per patient.  Every round is two grouped
-minimums and two equi-joins (partial aggregation; adaptive skew handling for a hot key); the
-loop stops when no label changes, and each round's labels are checkpointed in the shared
-checkpoint folder so the lineage stays short and a lost executor recomputes one round only.
+Admissions of one patient are collapsed first, so the graph has one node per patient, named by
+its smallest admission id.  Patients who share an identity key are linked to the smallest of them,
+never to each other, and the components of these stars are the persons.
 """
 
 from __future__ import annotations
@@ -17,13 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline import session
+from wardline.operators.components import connected_components
 
 PATIENT = ["tenant_id", "mrn"]
 IDENTITY = ["_first", "_last", "_dob"]
 
-MAX_ROUNDS = 100
-
 
 def identity_keys(gold: DataFrame) -> DataFrame:
     """Admissions with their patient and (when complete) their identity key."""
@@ -36,44 +31,15 @@ def identity_keys(gold: DataFrame) -> DataFrame:
     )
 
 
-def person_ids(gold: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def person_ids(gold: DataFrame) -> DataFrame:
     """One row per admission: ``admission_id`` and ``person_id`` (smallest id of its person)."""
-    session.checkpoint_root(gold.sparkSession)
     admissions = identity_keys(gold)
-    labels = admissions.groupBy(*PATIENT).agg(F.min("admission_id").alias("label"))
-    links = (
-        admissions.where(
-            F.col("_first").isNotNull() & F.col("_last").isNotNull() & F.col("_dob").isNotNull()
-        )
-        .select(*PATIENT, *IDENTITY)
-        .distinct()
-    )
-    labels = labels.checkpoint()
-    links = links.checkpoint()
-    for _ in range(max_rounds):
-        by_identity = (
-            links.join(labels, PATIENT).groupBy(*IDENTITY).agg(F.min("label").alias("key_label"))
-        )
-        candidate = (
-            links.join(by_identity, IDENTITY)
-            .groupBy(*PATIENT)
-            .agg(F.min("key_label").alias("candidate"))
-        )
-        updated = (
-            labels.join(candidate, PATIENT, "left")
-            .select(
-                *PATIENT,
-                F.least(F.col("label"), F.coalesce(F.col("candidate"), F.col("label"))).alias("label"),
-                (F.col("candidate") < F.col("label")).alias("_changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"person linkage did not converge in {max_rounds} rounds")
-    return admissions.join(labels, PATIENT).select(
-        "admission_id", F.col("label").alias("person_id")
+    patients = admissions.groupBy(*PATIENT).agg(F.min("admission_id").alias("patient"))
+    named = F.col("_first").isNotNull() & F.col("_last").isNotNull() & F.col("_dob").isNotNull()
+    keys = admissions.where(named).select(*PATIENT, *IDENTITY).distinct().join(patients, PATIENT)
+    centres = keys.groupBy(*IDENTITY).agg(F.min("patient").alias("centre"))
+    persons = connected_components(keys.join(centres, IDENTITY), "patient", "centre")
+    labels = patients.join(persons, F.col("patient") == F.col("node"), "left").select(
+        *PATIENT, F.coalesce("component", "patient").alias("person_id")
     )
+    return admissions.join(labels, PATIENT).select("admission_id", "person_id")
