@@ -23,6 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from wardline import session
@@ -72,9 +73,12 @@ class IncrementalAdmissions:
         return f"{self.root.rstrip('/')}/{name}"
 
     def _read(self, name: str) -> DataFrame | None:
+        """The stored table, or None before its first write; any other failure stops the merge."""
         try:
             return self.spark.read.format(self.fmt).load(self.path(name))
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
@@ -140,7 +144,9 @@ class IncrementalAdmissions:
         gold = publish.gold_admissions(valid.select(*SILVER_COLUMNS, MONTH)).withColumn(
             MONTH, F.trunc(F.to_date("admit_datetime"), "month")
         )
-        emptied = touched.join(valid.select("tenant_id", MONTH).distinct(), ["tenant_id", MONTH], "left_anti")
+        # A row without an admit month is never valid, so gold has no such partition.
+        dated = touched.where(F.col(MONTH).isNotNull())
+        emptied = dated.join(valid.select("tenant_id", MONTH).distinct(), ["tenant_id", MONTH], "left_anti")
         if emptied.isEmpty():
             self._overwrite_partitions(gold, "gold/csv_admissions", ["tenant_id", MONTH])
         else:
@@ -159,7 +165,18 @@ class IncrementalAdmissions:
             .where(F.col("validation_status") == "VALID")
             .select(*SILVER_COLUMNS)
         )
-        self._overwrite_partitions(publish.gold_metrics(tenant_valid), "gold/csv_admission_metrics", ["tenant_id"])
+        metrics = publish.gold_metrics(tenant_valid).checkpoint()
+        stored = self._read("gold/csv_admission_metrics")
+        gone = tenants.join(metrics, "tenant_id", "left_anti")
+        if stored is None or stored.join(gone, "tenant_id", "left_semi").isEmpty():
+            self._overwrite_partitions(metrics, "gold/csv_admission_metrics", ["tenant_id"])
+        else:
+            # A tenant lost its last valid row: write the small table anew without its metrics.
+            others = stored.join(tenants, "tenant_id", "left_anti").select(*metrics.columns)
+            everything = others.union(metrics).checkpoint()
+            everything.write.format(self.fmt).mode("overwrite").partitionBy("tenant_id").save(
+                self.path("gold/csv_admission_metrics")
+            )
 
     def silver_valid(self) -> DataFrame:
         return self._read("silver/current").where(F.col("validation_status") == "VALID").select(*SILVER_COLUMNS)
