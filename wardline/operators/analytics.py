@@ -1,7 +1,7 @@
 """Operational analytics over valid admissions.
 
-Patient-level reports partition by (tenant, MRN): a patient's admissions are few, while a
-hot tenant is spread over many tasks.  Top-k reports use ``row_number() <= k`` so Spark
+Patient-level reports partition by (tenant, MRN), and by day where rows are compared in order,
+so neither a hot tenant nor an MRN shared by many rows lands in one task.  Top-k reports use ``row_number() <= k`` so Spark
 applies a partial group limit before the shuffle.  Day-level reports aggregate to one row per
 tenant and day before any window, so their windows see calendar days, not admissions.
 """
@@ -88,14 +88,27 @@ def top_diagnoses(valid: DataFrame, k: int = 10) -> DataFrame:
 
 
 def with_next_admit(valid: DataFrame) -> DataFrame:
-    """Each admission with the same patient's next admit time (NULL for the last)."""
-    window = Window.partitionBy("tenant_id", "mrn").orderBy("admit_datetime")
-    return valid.select(
-        "tenant_id",
-        "mrn",
-        "admit_datetime",
-        "discharge_datetime",
-        F.lead("admit_datetime").over(window).alias("next_admit"),
+    """Each admission with the same patient's next admit time (NULL for the last).
+
+    Admissions are ordered within a patient's day.  Only the last one of a day looks further,
+    to the patient's next day with admissions, so a placeholder MRN that many rows share is
+    spread over its days and no task holds more than one row per day of a patient at once.
+    """
+    day = Window.partitionBy("tenant_id", "mrn", "_day").orderBy("admit_datetime")
+    days = Window.partitionBy("tenant_id", "mrn").orderBy("_day")
+    columns = ["tenant_id", "mrn", "admit_datetime", "discharge_datetime"]
+    within = valid.select(*columns, F.to_date("admit_datetime").alias("_day")).select(
+        *columns,
+        "_day",
+        F.lead("admit_datetime").over(day).alias("next_admit"),
+        F.first("admit_datetime").over(day).alias("_first"),
+        F.lead(F.lit(True)).over(day).alias("_followed"),
+    )
+    last = within.where(F.col("_followed").isNull())
+    return (
+        within.where("_followed")
+        .select(*columns, "next_admit")
+        .unionByName(last.select(*columns, F.lead("_first").over(days).alias("next_admit")))
     )
 
 

@@ -7,7 +7,7 @@ task; file-level reports group by file first and only then by tenant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.datetimes import (
@@ -20,13 +20,18 @@ from wardline.schema import RAW_FIELDS
 from wardline.sources.records import EXPECTED_FIELDS
 
 
-def tenant_mismatch(bronze: DataFrame) -> DataFrame:
-    """Rows whose file names another tenant than its feed (case-insensitive, untrimmed)."""
-    return bronze.where(
+def names_other_tenant() -> Column:
+    """Whether a row names another tenant than its feed (case-insensitive, untrimmed)."""
+    return (
         F.col("source_file_tenant_id").isNotNull()
         & F.col("tenant_id").isNotNull()
         & (F.upper(F.col("source_file_tenant_id")) != F.upper(F.col("tenant_id")))
-    ).select("tenant_id", "source_file_tenant_id", "source_path")
+    )
+
+
+def tenant_mismatch(bronze: DataFrame) -> DataFrame:
+    """Rows whose file names another tenant than its feed."""
+    return bronze.where(names_other_tenant()).select("tenant_id", "source_file_tenant_id", "source_path")
 
 
 def rows_per_file(bronze: DataFrame) -> DataFrame:

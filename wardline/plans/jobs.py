@@ -9,7 +9,7 @@ anything, then replaces its tables:
   while every stored table is still intact;
 * gold publishes keyed rows and all metrics from one read of the valid table.
 
-Audit reports are returned as DataFrames next to the job result and run only on request.
+Bronze and silver store their audit reports beside the tables, for the rows of that run.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ class FeedWidthError(RuntimeError):
 
 @dataclass
 class JobResult:
-    """Row counts of the tables a job wrote, and its audit reports (lazy DataFrames)."""
+    """Row counts of the tables a job wrote, and its stored audit reports."""
 
     counts: dict[str, int]
     reports: dict[str, DataFrame] = field(default_factory=dict)
@@ -71,14 +71,12 @@ def bronze_job(
         stored = stored.where(F.col("tenant_id") == F.lit(tenant))
     count = stored.count()
     log.info("bronze rows written: %d", count)
-    return JobResult(
-        {"bronze": count},
-        {
-            "tenant_mismatch": audit.tenant_mismatch(stored),
-            "rows_per_file": audit.rows_per_file(stored),
-            "raw_duplicates": audit.raw_duplicates(stored),
-        },
-    )
+    reports = {
+        "tenant_mismatch": audit.tenant_mismatch(stored),
+        "rows_per_file": audit.rows_per_file(stored),
+        "raw_duplicates": audit.raw_duplicates(stored),
+    }
+    return JobResult({"bronze": count}, {name: store.save_report(df, name) for name, df in reports.items()})
 
 
 def validated_rows(bronze: DataFrame, as_of) -> DataFrame:
@@ -102,7 +100,8 @@ def silver_job(
     # Materialize once in the shared work area: a failing cast stops here, before any
     # silver table is touched, and both tables are written from the same rows.
     staged_name = f"silver_validated_{'all' if tenant is None else 'tenant'}"
-    store.replace(validated, staged_name)
+    # The rows come shuffled by admission: gathered by tenant, they make few and large files.
+    store.replace(validated.hint("rebalance", F.col("tenant_id")), staged_name)
     staged = store.read(staged_name, schema.QUARANTINE_COLUMNS)
     valid = quality.valid_rows(staged)
     quarantine = quality.quarantine_rows(staged)
@@ -120,17 +119,15 @@ def silver_job(
     }
     log.info("silver rows written: %s", result)
     cleansed = conform.cleanse(bronze)
-    return JobResult(
-        result,
-        {
-            "validated": staged,
-            "unparsed_birth_dates": audit.unparsed_birth_dates(bronze),
-            "unparsed_admit_times": audit.unparsed_admit_times(bronze),
-            "dedup_summary": dedup.dedup_summary(cleansed),
-            "typed_duplicates": dedup.typed_duplicates(cleansed),
-            "error_frequency": quality.error_frequency(store.read("silver_quarantine")),
-        },
-    )
+    reports = {
+        "unparsed_birth_dates": audit.unparsed_birth_dates(bronze),
+        "unparsed_admit_times": audit.unparsed_admit_times(bronze),
+        "dedup_summary": dedup.dedup_summary(cleansed),
+        "typed_duplicates": dedup.typed_duplicates(cleansed),
+        "error_frequency": quality.error_frequency(quarantine),
+    }
+    stored = {name: store.save_report(df, name) for name, df in reports.items()}
+    return JobResult(result, {"validated": staged, **stored})
 
 
 def gold_job(spark: SparkSession, store: TableStore, tenant: str | None = None) -> JobResult:

@@ -225,9 +225,7 @@ def tenant_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     bronze = feed.bronze.groupBy("tenant_id").agg(
         F.count_distinct("source_path").alias("files_read"),
         F.count(F.lit(1)).alias("bronze_rows"),
-    )
-    mismatches = (
-        audit.tenant_mismatch(feed.bronze).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("mismatch_rows"))
+        F.count_if(audit.names_other_tenant()).alias("mismatch_rows"),
     )
     stages = feed.validated.groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("dedup_rows"),
@@ -238,7 +236,6 @@ def tenant_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return (
         tenants.join(bronze, "tenant_id", "left")
         .join(stages, "tenant_id", "left")
-        .join(mismatches, "tenant_id", "left")
         .select(
             "tenant_id",
             F.coalesce("files_read", zero).alias("files_read"),
@@ -308,24 +305,20 @@ def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(layer).alias("layer"), "tenant_id", "row_count"
         )
 
-    validated = feed.validated.groupBy("tenant_id", "validation_status").agg(
-        F.count(F.lit(1)).alias("row_count")
+    # Valid rows are published as they are, so one aggregate counts three layers.
+    layers = F.when(
+        F.col("validation_status") == "VALID", F.array(F.lit("silver_valid"), F.lit("gold_admissions"))
+    ).otherwise(F.array(F.lit("silver_quarantine")))
+    validated = (
+        feed.validated.groupBy("tenant_id", "validation_status")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.explode(layers).alias("layer"), "tenant_id", "row_count")
+    )
+    return (
+        per_tenant(feed.bronze, "bronze")
+        .unionByName(validated)
+        .unionByName(per_tenant(feed.metrics, "gold_metrics"))
     )
-    by_status = [
-        validated.where(F.col("validation_status") == status).select(
-            F.lit(layer).alias("layer"), "tenant_id", "row_count"
-        )
-        for status, layer in [
-            ("VALID", "silver_valid"),
-            ("INVALID", "silver_quarantine"),
-            ("VALID", "gold_admissions"),
-        ]
-    ]
-    parts = [per_tenant(feed.bronze, "bronze"), *by_status, per_tenant(feed.metrics, "gold_metrics")]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:

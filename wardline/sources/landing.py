@@ -8,6 +8,8 @@ of the lines after its size has been checked; the lines are never shuffled to fi
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_files(spark: SparkSession, root: str) -> DataFrame:
+    """Uploaded ``*.txt`` files at any depth below ``root`` as landed lines.
+
+    ``root`` is an absolute path or URI in any store that Spark reads.  ``file_path`` is relative
+    to it, as feed folders in the tenant configuration are; ``landed_at`` is the file's
+    modification time.  Spark splits large files among tasks, so ``line_no`` is not known (NULL).
+    """
+    store = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    base = re.sub(store, "", root).rstrip("/") + "/"
+    # The path comes as a URI: its escapes are undone, while a plus sign stands for itself.
+    full = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", store, ""), F.lit("+"), F.lit("%2B")))
+    return (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.txt")
+        .text(root)
+        .select(
+            F.substring(full, len(base) + 1, 2**31 - 1).alias("file_path"),
+            F.lit(None).cast("int").alias("line_no"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.col("value").alias("line"),
+        )
+    )
+
+
 def folder_of(path: Column) -> Column:
     """Folder part of a slash-separated path ('' for a bare file name)."""
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
