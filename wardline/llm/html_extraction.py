@@ -155,12 +155,14 @@ def templates(pages: DataFrame, min_pages: int) -> DataFrame:
         .agg(F.expr(f"sum(cast(vector as decimal(38,0))) % {1 << 62}").alias("vector"), F.sum("size").alias("size"))
         .checkpoint()
     )
-    every = tokens.where("kind = 'page'").select("host", F.col("vector").alias("whole"))
     many = pages.groupBy("host").count().where(F.col("count") >= min_pages).select("host")
-    template = tokens.join(every, "host").join(many, "host").where("kind != 'page'")
-    fixed = F.when((F.col("kind") == "text") & (F.col("vector") == F.col("whole")), F.col("token"))
-    slot = F.when(F.col("kind") != "text", F.struct("size", F.substring("kind", 5, 10_000).alias("path")))
-    return template.groupBy("host").agg(F.collect_list(fixed).alias("fixed"), F.max(slot)["path"].alias("slot"))
+    size = F.struct("size", F.substring("kind", 5, 10_000).alias("path"))
+    slots = tokens.where(F.col("kind").startswith("slot")).groupBy("host").agg(F.max(size)["path"].alias("slot"))
+    # Joined on the vector as well, so the tokens of a host with very many pages are spread over tasks.
+    whole = tokens.where("kind = 'page'").select("host", "vector")
+    template = tokens.where("kind = 'text'").join(whole, ["host", "vector"])
+    fixed = template.groupBy("host").agg(F.collect_list("token").alias("fixed"))
+    return many.join(slots, "host").join(fixed, "host", "left")
 
 
 def main_text(
