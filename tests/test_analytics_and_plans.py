@@ -94,7 +94,7 @@ def test_readmission_model_auc(spark):
 
     gold = AdmissionFeed.from_folder(spark, data_dir("sf0.01")).gold
     risk = models.readmission_risk(gold)
-    labels = models.readmission_features(gold).select("admission_id", "label")
+    labels = models.labelled_discharges(gold).select("admission_id", "label")
     scored = risk.join(labels, "admission_id")
     assert risk.where((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(scored)

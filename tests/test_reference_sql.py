@@ -67,6 +67,10 @@ CASES = [
     ("age_band_mix", sql.AGE_BAND_MIX_SQL),
     ("daily_census", sql.DAILY_CENSUS_SQL),
     ("admissions_moving_average", sql.ADMISSIONS_MOVING_AVERAGE_SQL),
+    ("research_extract", sql.RESEARCH_EXTRACT_SQL),
+    ("adjusted_readmission_rates", sql.ADJUSTED_READMISSION_RATES_SQL),
+    ("readmission_features", sql.READMISSION_FEATURES_SQL),
+    ("quarantine_repair", sql.QUARANTINE_REPAIR_SQL),
 ]
 
 ORDERED = {"error_ranking"}

@@ -36,8 +36,13 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
+def is_malformed_code(code: Column) -> Column:
+    """A code that is present but has no ICD-10 shape."""
+    return (code != F.lit("")) & ~code.rlike(ICD10_PATTERN)
+
+
 def _code_fails(name: str) -> Callable[[Column], Column]:
-    return lambda as_of: (_c(name) != F.lit("")) & ~_c(name).rlike(ICD10_PATTERN)
+    return lambda as_of: is_malformed_code(_c(name))
 
 
 # The rules in the order their messages are reported.

@@ -87,16 +87,18 @@ def top_diagnoses(valid: DataFrame, k: int = 10) -> DataFrame:
     return top_k_per_tenant(counts, "code", "admissions", k)
 
 
-def with_next_admit(valid: DataFrame) -> DataFrame:
+def with_next_admit(valid: DataFrame, *extra: str) -> DataFrame:
     """Each admission with the same patient's next admit time (NULL for the last).
 
+    Columns besides the patient and the times are kept when they are named in ``extra``.
+
     Admissions are ordered within a patient's day.  Only the last one of a day looks further,
     to the patient's next day with admissions, so a placeholder MRN that many rows share is
     spread over its days and no task holds more than one row per day of a patient at once.
     """
     day = Window.partitionBy("tenant_id", "mrn", "_day").orderBy("admit_datetime")
     days = Window.partitionBy("tenant_id", "mrn").orderBy("_day")
-    columns = ["tenant_id", "mrn", "admit_datetime", "discharge_datetime"]
+    columns = ["tenant_id", "mrn", "admit_datetime", "discharge_datetime", *extra]
     within = valid.select(*columns, F.to_date("admit_datetime").alias("_day")).select(
         *columns,
         "_day",
@@ -112,16 +114,15 @@ def with_next_admit(valid: DataFrame) -> DataFrame:
     )
 
 
+def is_readmitted() -> Column:
+    """Whether ``next_admit`` follows the discharge within 30 days; never NULL."""
+    gap = F.unix_micros(F.col("next_admit")) - F.unix_micros(F.col("discharge_datetime"))
+    return F.coalesce(gap.between(0, THIRTY_DAYS_SECONDS * 1_000_000), F.lit(False))
+
+
 def readmissions_30d(valid: DataFrame) -> DataFrame:
     """Admissions followed by the patient's next admission within 30 days of discharge."""
-    nxt = with_next_admit(valid)
-    gap = F.unix_micros(F.col("next_admit")) - F.unix_micros(F.col("discharge_datetime"))
-    return nxt.where(
-        F.col("discharge_datetime").isNotNull()
-        & F.col("next_admit").isNotNull()
-        & (gap >= 0)
-        & (gap <= F.lit(THIRTY_DAYS_SECONDS * 1_000_000))
-    ).select(
+    return with_next_admit(valid).where(is_readmitted()).select(
         "tenant_id",
         "mrn",
         F.col("admit_datetime").alias("index_admit"),
@@ -131,6 +132,112 @@ def readmissions_30d(valid: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_readmission_rates(valid: DataFrame, as_of) -> DataFrame:
+    """Each tenant's readmissions beside those its mix of departments and ages would suggest.
+
+    Counted are admissions discharged at least 30 days before ``as_of``.  The expected number
+    applies the rate of all tenants in a department and age band to the tenant's admissions there.
+    """
+    full_period = F.lit(as_of).cast("timestamp") - F.expr("INTERVAL 30 DAYS")
+    band = age_band(F.col("date_of_birth"), F.to_date("admit_datetime"))
+    cells = (
+        with_next_admit(valid, "department", "date_of_birth")
+        .where(F.col("discharge_datetime") <= full_period)
+        .groupBy("tenant_id", "department", band.alias("age_band"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_readmitted()).alias("back"))
+    )
+    # One row per tenant, department and age band is left, so this window is small.
+    stratum = Window.partitionBy("department", "age_band")
+    rate = F.sum("back").over(stratum) / F.sum("n").over(stratum)
+    totals = (
+        cells.withColumn("rate", rate)
+        .groupBy("tenant_id")
+        .agg(
+            F.sum("n").alias("discharges"),
+            F.sum("back").alias("readmitted"),
+            F.sum(F.col("n") * F.col("rate")).alias("expected"),
+        )
+    )
+    ratio = F.when(F.col("expected") > 0, F.col("readmitted") / F.col("expected"))
+    return totals.select("*", ratio.alias("ratio"))
+
+
+def with_patient_past(admissions: DataFrame) -> DataFrame:
+    """Each valid admission with what is known of the patient's earlier ones when it begins.
+
+    Adds ``prior_admissions`` (those that began earlier), ``recent_admissions`` (those of them
+    on the 365 days before) and ``previous_discharge`` (the latest discharge of an earlier
+    admission up to this admit time).  Admissions and discharges are put in order within a
+    patient's day; earlier days come in as one row each, so an MRN that very many rows share is
+    spread over its days.
+    """
+    row = F.struct(*admissions.columns)
+    discharge_turn = F.when(F.col("discharge_datetime") > F.col("admit_datetime"), 0).otherwise(2)
+    events = F.array(
+        F.struct(F.col("admit_datetime").alias("at"), F.lit(1).alias("turn"), row.alias("row")),
+        # A stay that ends as it begins is not its own past: that discharge comes after the admission.
+        F.struct(
+            F.col("discharge_datetime").alias("at"),
+            discharge_turn.alias("turn"),
+            F.when(F.lit(False), row).alias("row"),
+        ),
+    )
+    timeline = (
+        admissions.select("tenant_id", "mrn", F.explode(events).alias("e"))
+        .select("tenant_id", "mrn", F.to_date("e.at").alias("day"), "e.*")
+        .where(F.col("at").isNotNull())
+    )
+    admitted = F.count_if(F.col("turn") == 1)
+    discharged = F.max(F.when(F.col("turn") != 1, F.col("at")))
+
+    day = Window.partitionBy("tenant_id", "mrn", "day").orderBy("at", "turn")
+    so_far = day.rowsBetween(Window.unboundedPreceding, -1)
+    today = timeline.select(
+        "tenant_id", "mrn", "day", "row",
+        admitted.over(so_far).alias("_admitted"),
+        discharged.over(so_far).alias("_discharged"),
+    ).where(F.col("row").isNotNull())
+
+    days = Window.partitionBy("tenant_id", "mrn").orderBy(F.unix_date("day"))
+    before = days.rangeBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        timeline.groupBy("tenant_id", "mrn", "day")
+        .agg(admitted.alias("n"), discharged.alias("last"))
+        .select(
+            "tenant_id", "mrn", "day",
+            F.sum("n").over(before).alias("_n"),
+            F.sum("n").over(days.rangeBetween(-365, -1)).alias("_recent"),
+            F.max("last").over(before).alias("_last"),
+        )
+    )
+    none = F.lit(0).cast("bigint")
+    return today.join(earlier, ["tenant_id", "mrn", "day"]).select(
+        "row.*",
+        (F.col("_admitted") + F.coalesce("_n", none)).alias("prior_admissions"),
+        (F.col("_admitted") + F.coalesce("_recent", none)).alias("recent_admissions"),
+        F.greatest("_discharged", "_last").alias("previous_discharge"),
+    )
+
+
+def readmission_features(gold: DataFrame) -> DataFrame:
+    """Facts known at discharge for every discharged admission."""
+    columns = ["admission_id", "tenant_id", "mrn", "admit_datetime", "discharge_datetime", "length_of_stay_days"]
+    return (
+        with_patient_past(gold.select(*columns))
+        .where(F.col("discharge_datetime").isNotNull())
+        .select(
+            "admission_id",
+            "tenant_id",
+            "discharge_datetime",
+            "prior_admissions",
+            whole_days_between(F.col("previous_discharge"), F.col("admit_datetime")).alias(
+                "days_since_previous_discharge"
+            ),
+            "length_of_stay_days",
+        )
+    )
+
+
 def overlapping_stays(valid: DataFrame) -> DataFrame:
     """Admissions whose next admission of the same patient begins before they end."""
     nxt = with_next_admit(valid)

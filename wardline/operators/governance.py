@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators.analytics import age_band
 from wardline.schema import GOLD_COLUMNS
+from wardline.sources.small import broadcast_if_small
 
 AUTHORIZED_GROUP = "phi_authorized_users"
 MASKED_TEXT = "REDACTED"
@@ -122,3 +124,29 @@ def masked_admissions(
     )
     masked.createOrReplaceTempView(view)
     return spark.table(view)
+
+
+def research_extract(valid: DataFrame, k: int = 11) -> DataFrame:
+    """Admissions without identifying values, for classes of at least ``k`` distinct patients.
+
+    A class is the admit year, age band and gender over all tenants.  Admissions of smaller
+    classes are withheld, so nobody stands out by these three values.
+    """
+    classes = ["admit_year", "age_band", "gender"]
+    band = age_band(F.col("date_of_birth"), F.to_date("admit_datetime"))
+    rows = valid.withColumn("admit_year", F.year("admit_datetime")).withColumn("age_band", band)
+    large = (
+        rows.groupBy(*classes)
+        .agg(F.count_distinct("tenant_id", "mrn").alias("patients"))
+        .where(F.col("patients") >= k)
+        .select(*[F.col(c).alias(f"_{c}") for c in classes])
+    )
+    same_class = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in classes]
+    return rows.join(broadcast_if_small(large), same_class, "left_semi").select(
+        *classes,
+        "admit_type",
+        "department",
+        "admit_diagnosis_code",
+        "discharge_disposition",
+        "length_of_stay_days",
+    )

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.rules import RULES, rule_checks, validation_error, validation_status
+from wardline.functions.datetimes import read_date
+from wardline.functions.rules import (
+    RULES,
+    is_malformed_code,
+    rule_checks,
+    validation_error,
+    validation_status,
+)
 from wardline.schema import ADMISSION_KEY, CLEANSED_COLUMNS, QUARANTINE_COLUMNS, SILVER_COLUMNS
 
 DEFAULT_AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -38,6 +46,34 @@ def quarantine_rows(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("validation_status") == "INVALID").select(*QUARANTINE_COLUMNS)
 
 
+def _respelt_code(name: str) -> F.Column:
+    """A malformed code in capitals and with its dot, if that gives it the right shape."""
+    stored = F.col(name)
+    capitals = F.translate(stored, ascii_lowercase, ascii_uppercase)
+    dotted = F.when(
+        ~F.contains(capitals, F.lit(".")) & (F.length(capitals) > 3),
+        F.concat(F.substring(capitals, 1, 3), F.lit("."), F.substring(capitals, 4, 2**31 - 1)),
+    ).otherwise(capitals)
+    return F.when(is_malformed_code(stored) & ~is_malformed_code(dotted), dotted).otherwise(stored)
+
+
+def repair(quarantine: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Quarantined rows with misspelt birth dates and diagnosis codes mended, judged anew.
+
+    Padding around a birth date, small letters and a missing dot in a code are mended; nothing
+    else changes.  The columns are those of the quarantine; VALID rows can be released.
+    """
+    birth = F.coalesce("date_of_birth", read_date(F.trim("date_of_birth_raw")))
+    mended = quarantine.withColumns(
+        {
+            "date_of_birth": birth,
+            "admit_diagnosis_code": _respelt_code("admit_diagnosis_code"),
+            "discharge_diagnosis_code": _respelt_code("discharge_diagnosis_code"),
+        }
+    )
+    return validate(mended, as_of)
+
+
 def rule_failures(deduped: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per row and failed rule: key, rule number and message."""
     checks = rule_checks(as_of_literal(as_of))

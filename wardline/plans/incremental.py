@@ -47,8 +47,8 @@ def merge_order(columns: list[str] = CLEANSED_COLUMNS) -> list[Column]:
     ]
 
 
-def keep_newest(rows: DataFrame) -> DataFrame:
-    window = Window.partitionBy(*ADMISSION_KEY).orderBy(*merge_order())
+def keep_newest(rows: DataFrame, key: list[str] = ADMISSION_KEY) -> DataFrame:
+    window = Window.partitionBy(*key).orderBy(*merge_order())
     return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
 

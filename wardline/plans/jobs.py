@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import schema, session
-from wardline.operators import audit, bronze as bronze_ops, conform, dedup, publish, quality
-from wardline.plans.tables import TableStore
+from wardline.operators import audit, bronze as bronze_ops, conform, dedup, erasure, publish, quality
+from wardline.plans.tables import TABLE_COLUMNS, TableStore
 from wardline.sources import landing
+from wardline.sources.small import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,8 @@ def bronze_job(
             + ", ".join(f"{r['tenant_id']} ({r['feed_folder']})" for r in narrow)
         )
     rows = bronze_ops.bronze_rows(lines, feeds, run_ts)
+    if store.exists("erased_patients"):
+        rows = erasure.without_patients(rows, store.read("erased_patients"))
     if tenant is None:
         store.replace(rows, "bronze")
     else:
@@ -71,12 +74,16 @@ def bronze_job(
         stored = stored.where(F.col("tenant_id") == F.lit(tenant))
     count = stored.count()
     log.info("bronze rows written: %d", count)
+    return JobResult({"bronze": count}, save_bronze_reports(store, stored))
+
+
+def save_bronze_reports(store: TableStore, bronze: DataFrame) -> dict[str, DataFrame]:
     reports = {
-        "tenant_mismatch": audit.tenant_mismatch(stored),
-        "rows_per_file": audit.rows_per_file(stored),
-        "raw_duplicates": audit.raw_duplicates(stored),
+        "tenant_mismatch": audit.tenant_mismatch(bronze),
+        "rows_per_file": audit.rows_per_file(bronze),
+        "raw_duplicates": audit.raw_duplicates(bronze),
     }
-    return JobResult({"bronze": count}, {name: store.save_report(df, name) for name, df in reports.items()})
+    return {name: store.save_report(df, name) for name, df in reports.items()}
 
 
 def validated_rows(bronze: DataFrame, as_of) -> DataFrame:
@@ -118,6 +125,10 @@ def silver_job(
         "silver_quarantine": int(by_status.get("INVALID", 0)),
     }
     log.info("silver rows written: %s", result)
+    return JobResult(result, {"validated": staged, **save_silver_reports(store, bronze, quarantine)})
+
+
+def save_silver_reports(store: TableStore, bronze: DataFrame, quarantine: DataFrame) -> dict[str, DataFrame]:
     cleansed = conform.cleanse(bronze)
     reports = {
         "unparsed_birth_dates": audit.unparsed_birth_dates(bronze),
@@ -126,8 +137,7 @@ def silver_job(
         "typed_duplicates": dedup.typed_duplicates(cleansed),
         "error_frequency": quality.error_frequency(quarantine),
     }
-    stored = {name: store.save_report(df, name) for name, df in reports.items()}
-    return JobResult(result, {"validated": staged, **stored})
+    return {name: store.save_report(df, name) for name, df in reports.items()}
 
 
 def gold_job(spark: SparkSession, store: TableStore, tenant: str | None = None) -> JobResult:
@@ -186,6 +196,73 @@ def tenant_rerun(
     return counts
 
 
+def release_repaired(spark: SparkSession, store: TableStore, as_of=quality.DEFAULT_AS_OF) -> DataFrame:
+    """Mend misspelt quarantined rows and move those that then pass every rule to the valid table.
+
+    Returns every quarantined row as judged after the repair.  The other rows stay in the
+    quarantine as they were.  A row that an interrupted run had already released is not added
+    again.  Gold takes the released rows up with the next gold job.
+    """
+    session.prepare(spark)
+    session.checkpoint_root(spark)
+    quarantine = store.read("silver_quarantine").checkpoint()
+    judged = quality.repair(quarantine, as_of).checkpoint()
+    released = quality.valid_rows(judged)
+    added = released.join(store.read("silver_valid"), schema.ADMISSION_KEY, "left_anti")
+    store.append(added.select(*schema.SILVER_COLUMNS), "silver_valid")
+    # A released row has no NULL in its key.
+    store.replace(quarantine.join(released, schema.ADMISSION_KEY, "left_anti").select(*quarantine.columns), "silver_quarantine")
+    return judged
+
+
+# Tables with one patient's values in each row, the staged copies of the silver job among them.
+PATIENT_TABLES = [
+    "bronze", "silver_valid", "silver_quarantine", "gold_admissions",
+    "silver_validated_all", "silver_validated_tenant",
+]
+
+
+def _erase_rows(store: TableStore, name: str, patients: DataFrame) -> None:
+    """Rewrite the tenants of a table that hold rows of ``patients``, without those rows."""
+    rows = store.read(name)
+    tenants = erasure.rows_of_patients(rows, patients).select("tenant_id").distinct().checkpoint()
+    if tenants.isEmpty():
+        return
+    concerned = rows.join(broadcast_if_small(tenants), "tenant_id", "left_semi").select(*rows.columns)
+    rest = erasure.without_patients(concerned, patients).checkpoint()
+    if tenants.join(rest, "tenant_id", "left_anti").isEmpty():
+        store.replace_partitions(rest, name)
+    else:  # a tenant has no row left, and only a full rewrite removes its files
+        store.replace(erasure.without_patients(rows, patients).checkpoint(), name)
+
+
+def erase_patients(spark: SparkSession, store: TableStore, requests: DataFrame) -> DataFrame:
+    """Delete patients, given as (tenant_id, mrn), from every table and report of the store.
+
+    The request list is kept as digests, by which the bronze job leaves these patients out when
+    it reads the landed files again; it is stored first, so an interrupted run can be repeated.
+    The landed files themselves, and tables outside the store, are not touched.  Returns the rows
+    of each table before and after.
+    """
+    session.prepare(spark)
+    session.checkpoint_root(spark)
+    patients = erasure.patient_digests(requests)
+    if store.exists("erased_patients"):
+        patients = patients.unionByName(store.read("erased_patients")).distinct()
+    patients = patients.checkpoint()
+    store.replace(patients, "erased_patients")
+    before = {name: store.count(name) for name in TABLE_COLUMNS}
+    for name in filter(store.exists, PATIENT_TABLES):
+        _erase_rows(store, name, patients)
+    store.replace(publish.gold_metrics(store.read("silver_valid")), "gold_metrics")
+    save_bronze_reports(store, store.read("bronze"))
+    save_silver_reports(store, store.read("bronze"), store.read("silver_quarantine"))
+    return spark.createDataFrame(
+        [(name, before[name], store.count(name)) for name in TABLE_COLUMNS],
+        "table_name string, rows_before bigint, rows_after bigint",
+    )
+
+
 def written_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """The row count of each written table as a small DataFrame."""
     order = ["bronze", "silver_valid", "silver_quarantine", "gold_admissions", "gold_metrics"]

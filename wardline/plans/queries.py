@@ -17,6 +17,8 @@ from wardline.operators import bronze as bronze_ops
 from wardline.plans import jobs
 from wardline.plans.admissions import AdmissionFeed
 from wardline.plans.tables import TableStore
+from wardline.plans.versions import AdmissionVersions
+from wardline.schema import GOLD_COLUMNS
 from wardline.sources import landing
 
 
@@ -156,6 +158,24 @@ def silver_job(spark: SparkSession, folder: str) -> DataFrame:
     return result.reports["validated"]
 
 
+def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Run bronze and silver, release repaired rows; every quarantined row as judged anew."""
+    feed = _feed(spark, folder)
+    store = TableStore(spark, session.scratch_dir(spark, "repair"))
+    jobs.bronze_job(spark, store, feed.lines, feed.tenant_config, feed.run_ts)
+    jobs.silver_job(spark, store, feed.as_of)
+    return jobs.release_repaired(spark, store, feed.as_of).select(
+        "tenant_id",
+        "mrn",
+        "admit_datetime",
+        "date_of_birth",
+        "admit_diagnosis_code",
+        "discharge_diagnosis_code",
+        "validation_status",
+        "validation_error",
+    )
+
+
 def error_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return quality.error_frequency(_feed(spark, folder).quarantine)
 
@@ -343,6 +363,22 @@ def tenant_rerun(spark: SparkSession, folder: str, tenant: str | None = None) ->
     return store.read("gold_admissions")
 
 
+def admission_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published version of each admission with the period it held, stored as a table."""
+    feed = _feed(spark, folder)
+    versions = AdmissionVersions(spark, session.scratch_dir(spark, "versions"), feed.tenant_config, feed.as_of)
+    versions.extend(feed.lines)
+    return versions.read()
+
+
+def refresh_from_files(spark: SparkSession, uploads: str, tenant_config: DataFrame) -> DataFrame:
+    """All jobs over the text files below ``uploads``; the gold admissions by their table name."""
+    store = TableStore(spark, session.scratch_dir(spark, "uploads"))
+    jobs.full_refresh(spark, store, landing.read_files(spark, uploads), tenant_config)
+    store.publish()
+    return spark.table("gold.csv_admissions").select(*GOLD_COLUMNS)
+
+
 # --- governance -------------------------------------------------------------------------
 
 
@@ -369,6 +405,11 @@ def masked_admissions(spark: SparkSession, folder: str, reader: str | None = Non
     )
 
 
+def research_extract(spark: SparkSession, folder: str, k: int = 11) -> DataFrame:
+    """Admissions without identifying values, of classes with at least ``k`` patients."""
+    return governance.research_extract(_feed(spark, folder).valid, k)
+
+
 # --- analytics --------------------------------------------------------------------------
 
 
@@ -400,6 +441,19 @@ def readmissions_30d(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.readmissions_30d(_feed(spark, folder).valid)
 
 
+def adjusted_readmission_rates(spark: SparkSession, folder: str) -> DataFrame:
+    feed = _feed(spark, folder)
+    return analytics.adjusted_readmission_rates(feed.valid, feed.as_of)
+
+
+def readmission_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts known at discharge, stored as a table for risk models."""
+    store = TableStore(spark, session.scratch_dir(spark, "features"))
+    features = analytics.readmission_features(_feed(spark, folder).gold)
+    store.replace(features, "readmission_features")
+    return store.read("readmission_features", features.columns)
+
+
 def overlapping_stays(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.overlapping_stays(_feed(spark, folder).valid)
 

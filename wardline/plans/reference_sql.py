@@ -520,6 +520,67 @@ SELECT tenant_id, department,
   count(*) AS admissions
 FROM aged GROUP BY ALL"""
 
+_AGE_BANDS = """aged AS (
+  SELECT *, year(CAST(admit_datetime AS DATE)) - year(date_of_birth)
+      - CASE WHEN strftime(admit_datetime, '%m%d') < strftime(date_of_birth, '%m%d') THEN 1 ELSE 0 END AS age
+  FROM valid
+), banded AS (
+  SELECT *, CASE WHEN date_of_birth IS NULL THEN 'unknown' WHEN age < 1 THEN '0' WHEN age <= 17 THEN '1-17'
+       WHEN age <= 44 THEN '18-44' WHEN age <= 64 THEN '45-64' WHEN age <= 84 THEN '65-84' ELSE '85+' END AS age_band
+  FROM aged
+)"""
+
+RESEARCH_EXTRACT_SQL = LAYERS_SQL + ", " + _AGE_BANDS + """, sized AS (
+  SELECT year(admit_datetime) AS y, age_band AS b, gender AS g, count(DISTINCT (tenant_id, mrn)) AS patients
+  FROM banded GROUP BY ALL
+)
+SELECT CAST(y AS INTEGER) AS admit_year, age_band, gender, admit_type, department, admit_diagnosis_code,
+  discharge_disposition, length_of_stay_days
+FROM banded JOIN sized ON y = year(admit_datetime) AND b = age_band AND g IS NOT DISTINCT FROM gender
+WHERE patients >= 11"""
+
+ADJUSTED_READMISSION_RATES_SQL = LAYERS_SQL + ", " + _AGE_BANDS + ", " + _NEXT_ADMIT + """, counted AS (
+  SELECT b.tenant_id, b.department, b.age_band,
+    CASE WHEN next_admit >= b.discharge_datetime AND next_admit <= b.discharge_datetime + INTERVAL 30 DAY
+      THEN 1 ELSE 0 END AS back
+  FROM banded b JOIN nxt n ON n.tenant_id = b.tenant_id AND n.mrn = b.mrn AND n.admit_datetime = b.admit_datetime
+  WHERE b.discharge_datetime <= TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 30 DAY
+), rated AS (
+  SELECT *, avg(back) OVER (PARTITION BY department, age_band) AS rate FROM counted
+)
+SELECT tenant_id, count(*) AS discharges, CAST(sum(back) AS BIGINT) AS readmitted, sum(rate) AS expected,
+  CASE WHEN sum(rate) > 0 THEN sum(back) / sum(rate) END AS ratio
+FROM rated GROUP BY tenant_id"""
+
+READMISSION_FEATURES_SQL = LAYERS_SQL + """SELECT g.admission_id, g.tenant_id, g.discharge_datetime,
+  count(e.admission_id) AS prior_admissions,
+  CAST(floor(epoch_us(g.admit_datetime - max(e.discharge_datetime) FILTER (WHERE e.discharge_datetime <= g.admit_datetime))
+    / 86400000000.0) AS INTEGER) AS days_since_previous_discharge,
+  g.length_of_stay_days
+FROM gold g LEFT JOIN gold e
+  ON e.tenant_id = g.tenant_id AND e.mrn = g.mrn AND e.admit_datetime < g.admit_datetime
+WHERE g.discharge_datetime IS NOT NULL
+GROUP BY g.admission_id, g.tenant_id, g.discharge_datetime, g.admit_datetime, g.length_of_stay_days"""
+
+
+def _respelt(code: str) -> str:
+    capitals = f"translate({code}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+    dotted = f"CASE WHEN contains({code}, '.') OR length({code}) <= 3 THEN {capitals} ELSE {capitals}[:3] || '.' || {capitals}[4:] END"
+    shape = "'[A-Z][0-9][0-9A-Z](\\.[0-9A-Z]{1,4})?'"
+    return f"CASE WHEN NOT regexp_full_match({code}, {shape}) AND regexp_full_match({dotted}, {shape}) THEN {dotted} ELSE {code} END"
+
+
+QUARANTINE_REPAIR_SQL = LAYERS_SQL + f""", mended AS (
+  SELECT * REPLACE (coalesce(date_of_birth, {_date('date_of_birth_raw')}) AS date_of_birth,
+    {_respelt('admit_diagnosis_code')} AS admit_diagnosis_code,
+    {_respelt('discharge_diagnosis_code')} AS discharge_diagnosis_code)
+  FROM quarantine
+)
+SELECT tenant_id, mrn, admit_datetime, date_of_birth, admit_diagnosis_code, discharge_diagnosis_code,
+  CASE WHEN coalesce({_ERROR}, '') = '' THEN 'VALID' ELSE 'INVALID' END AS validation_status,
+  coalesce({_ERROR}, '') AS validation_error
+FROM mended"""
+
 DAILY_CENSUS_SQL = LAYERS_SQL + """, days AS (
   SELECT tenant_id, CAST(unnest(generate_series(min(CAST(admit_datetime AS DATE)), DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day
   FROM valid GROUP BY tenant_id
