@@ -101,6 +101,27 @@ def test_readmission_model_auc(spark):
     assert auc >= 0.6
 
 
+def test_stay_predictions_are_as_good_as_department_medians(spark, scratch):
+    AdmissionFeed.from_folder(spark, data_dir("sf0.01")).gold.write.parquet(f"{scratch}/gold")
+    gold = spark.read.parquet(f"{scratch}/gold")
+    scored = models.stay_predictions(gold)
+    assert scored.where("predicted_stay IS NULL OR predicted_stay < 0").isEmpty()
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY length_of_stay_days)")
+    stays = gold.where("length_of_stay_days >= 0")
+    before = stays.where(F.col("admit_datetime") < F.lit(models.STAY_TRAIN_BEFORE))
+    overall = before.agg(median).first()[0]
+    rows = (
+        stays.join(scored, "admission_id")
+        .join(before.groupBy("department").agg(median.alias("median")), "department", "left")
+        .select(
+            F.abs(F.col("length_of_stay_days") - F.col("predicted_stay")).alias("model"),
+            F.abs(F.col("length_of_stay_days") - F.coalesce("median", F.lit(overall))).alias("simple"),
+        )
+    )
+    error = rows.agg(F.avg("model").alias("model"), F.avg("simple").alias("simple")).first()
+    assert error.model <= 1.02 * error.simple
+
+
 def test_forecast_covers_each_tenant_for_four_weeks(spark):
     gold = AdmissionFeed.from_folder(spark, data_dir("sf0.001")).gold
     forecast = models.volume_forecast(gold)
