@@ -21,5 +21,19 @@ def test_articles_are_taken_whole_and_nothing_else(spark):
     assert {i: found[i] for i in range(6)} == {i: article.format(f"é{i}") for i in range(6)}
     assert found[10] == article.format("z")
     assert (found[11], found[12], found[13]) == ("", "", "plain text")
-    assert found[23] == "Own text number 3 is long\n\nand 3", "the template's wording goes"
+    assert found[23] == "Top 3\n\nOwn text number 3 is long\n\nand 3", "the template's wording goes, all that varies stays"
     assert html_extraction.main_text(pages.limit(0)).count() == 0
+
+
+def texts_of(spark, pages):
+    rows = [(i, url, page) for i, (url, page) in enumerate(pages)]
+    found = html_extraction.main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_every_varying_slot_of_each_layout_stays(spark):
+    lists = [(None, f"<div><p>Intro {i}</p><ul><li>A long first item of page {i}<li>A long second item of page {i}</ul></div>") for i in range(9)]
+    tables = [(None, f"<table><tr><td>Cell {i}</td></tr></table>") for i in range(5)]
+    found = texts_of(spark, lists + tables)
+    assert found[4] == "Intro 4\n\nA long first item of page 4\n\nA long second item of page 4"
+    assert found[9:] == [f"Cell {i}" for i in range(5)]

@@ -6,8 +6,8 @@ class.  The class with one occurrence on each page is the host's template: its e
 around the slots that differ from page to page, and its text blocks are fixed wording.  Vectors
 are compared by sums of hashes, so a host with very many pages is combined before the shuffle.
 
-The main text is what stands in the slots of the article element; on hosts whose template has
-none, in the element that holds most of the varying text.
+The main text is what stands in the slots of the article element; on pages without one, in all
+slots outside menus and other asides.
 """
 
 from __future__ import annotations
@@ -115,7 +115,7 @@ def host_of(url: str) -> F.Column:
 
 
 def templates(pages: DataFrame, min_pages: int) -> DataFrame:
-    """Per host the tokens of its template: fixed text blocks, and its main slot.
+    """Per host the fixed text blocks of its template.
 
     ``pages`` has ``id``, ``url`` and ``html``.  The template is the equivalence class of tokens
     found once on every page, for hosts of at least ``min_pages`` pages.
@@ -124,45 +124,36 @@ def templates(pages: DataFrame, min_pages: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = repeats.mix(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
-            sums: dict[tuple[str, str, int], list[int]] = {}
+            sums: dict[tuple[str, str, int], int] = {}
             for key, host, page in zip(keys.tolist(), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 found = blocks(page or "")
                 texts = Counter(text for _, _, outside, text in found if outside)
-                slots: Counter = Counter()
-                for path, _, outside, text in found:
-                    slots[path] += len(text) if outside else 0
-                tokens = [("text", t, n, 0) for t, n in texts.items()] + [("slot", p, 1, n) for p, n in slots.items()]
-                for kind, value, times, size in [("page", "", 1, 0), *tokens]:
-                    name = value if kind == "slot" else ""
-                    own = sums.setdefault((host, kind + name, _token_hash(kind, value)), [0, 0])
-                    own[0] = (own[0] + key * times) % (1 << 62)
-                    own[1] += size
+                for kind, value, times in [("page", "", 1), *(("text", t, n) for t, n in texts.items())]:
+                    own = (host, kind, _token_hash(kind, value))
+                    sums[own] = (sums.get(own, 0) + key * times) % (1 << 62)
             yield pa.RecordBatch.from_pydict(
                 {
                     "host": pa.array([h for h, _, _ in sums], pa.string()),
                     "kind": pa.array([k for _, k, _ in sums], pa.string()),
                     "token": pa.array([t for _, _, t in sums], pa.int64()),
-                    "vector": pa.array([v for v, _ in sums.values()], pa.int64()),
-                    "size": pa.array([s for _, s in sums.values()], pa.int64()),
+                    "vector": pa.array(sums.values(), pa.int64()),
                 }
             )
 
     session.checkpoint_root(pages.sparkSession)
     tokens = (
         pages.select("id", "host", "html")
-        .mapInArrow(count, "host string, kind string, token long, vector long, size long")
+        .mapInArrow(count, "host string, kind string, token long, vector long")
         .groupBy("host", "kind", "token")
-        .agg(F.expr(f"sum(cast(vector as decimal(38,0))) % {1 << 62}").alias("vector"), F.sum("size").alias("size"))
+        .agg(F.expr(f"sum(cast(vector as decimal(38,0))) % {1 << 62}").alias("vector"))
         .checkpoint()
     )
     many = pages.groupBy("host").count().where(F.col("count") >= min_pages).select("host")
-    size = F.struct("size", F.substring("kind", 5, 10_000).alias("path"))
-    slots = tokens.where(F.col("kind").startswith("slot")).groupBy("host").agg(F.max(size)["path"].alias("slot"))
     # Joined on the vector as well, so the tokens of a host with very many pages are spread over tasks.
     whole = tokens.where("kind = 'page'").select("host", "vector")
     template = tokens.where("kind = 'text'").join(whole, ["host", "vector"])
     fixed = template.groupBy("host").agg(F.collect_list("token").alias("fixed"))
-    return many.join(slots, "host").join(fixed, "host", "left")
+    return many.join(fixed, "host")
 
 
 def main_text(
@@ -172,8 +163,8 @@ def main_text(
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, markup and reader
     comments are left out; nothing else of an article is.  Pages without an article element are cut
-    by the template of their host, if it has at least ``min_pages`` pages: the slot with most text
-    stays, without the wording that every page repeats.  Returns ``id_col``, ``url_col`` and ``text``, empty where there is none.
+    by the template of their host, if it has at least ``min_pages`` pages: all slots
+    stay, without the wording that every page repeats.  Returns ``id_col``, ``url_col`` and ``text``, empty where there is none.
     Ids must be distinct, non-null integers.  A null page has no text; pages without a URL count
     as one host; other columns are ignored, whatever their names.
     """
@@ -184,19 +175,18 @@ def main_text(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, fixed, slot in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4))):
+            for page, fixed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 found = blocks(page or "")
                 inside = [b for b in found if b[1]]
                 if not inside:
-                    inside = [b for b in found if slot is None or b[0].startswith(slot)]
                     known = set(fixed or ())
-                    inside = [b for b in inside if not known or _token_hash("text", b[3]) not in known] or inside
+                    inside = [b for b in found if _token_hash("text", b[3]) not in known] or found
                 texts.append("\n\n".join(text for _, _, outside, text in inside if outside))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
     found = own.join(broadcast_if_small(templates(own, min_pages)), "host", "left")
     return (
-        found.select("id", "url", "html", "fixed", "slot")
+        found.select("id", "url", "html", "fixed")
         .mapInArrow(extract, "id long, url string, text string")
         .toDF(id_col, url_col, "text")
     )
