@@ -37,3 +37,13 @@ def test_every_varying_slot_of_each_layout_stays(spark):
     found = texts_of(spark, lists + tables)
     assert found[4] == "Intro 4\n\nA long first item of page 4\n\nA long second item of page 4"
     assert found[9:] == [f"Cell {i}" for i in range(5)]
+
+
+def test_blank_and_error_pages_do_not_hide_the_template(spark):
+    url = "http://wiki.example/"
+    item = "<li>Note {0}<div>Reply</div></li>"
+    pages = [(url, f"<div>Our menu</div><div>Text {i}<ul>{''.join(item.format(f'{i}.{j}') for j in range(i % 3 * 2))}</ul></div>") for i in range(12)]
+    pages += [(url, f"<table><tr><td>Old menu</td><td>Cell {i}</td></tr></table>") for i in range(6)]
+    found = texts_of(spark, [*pages, (url, None), (url, " "), (url, "<div>Not found</div>")])
+    assert found[3] == "Text 3" and found[4] == "Text 4\n\nNote 4.0\n\nNote 4.1"
+    assert found[12:] == [*(f"Cell {i}" for i in range(6)), "", "", "Not found"]

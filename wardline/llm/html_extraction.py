@@ -1,13 +1,14 @@
-"""Main text of web pages, by deducing the template that pages of one host share.
+"""Main text of web pages, by deducing the templates that the pages of one host share.
 
 Tokens of a page are its elements, named by their path, and its text blocks.  Tokens that occur
-equally often on every page of a host have equal occurrence vectors and form an equivalence
-class.  The class with one occurrence on each page is the host's template: its elements nest
-around the slots that differ from page to page, and its text blocks are fixed wording.  Vectors
-are compared by sums of hashes, so a host with very many pages is combined before the shuffle.
+equally often on the same pages have equal occurrence vectors and form an equivalence class.
+Classes are nested: wording that nearly all pages of a host hold, inside it wording that nearly all
+pages of one layout hold, and inside that wording that every item of a repeated element carries.
+Together they are the template; what stands between its wording are the slots, whose text differs
+from page to page.  Vectors are compared by sums of hashes, so a host with very many pages is
+combined before the shuffle.
 
-The main text is what stands in the slots of the article element; on pages without one, in all
-slots outside menus and other asides.
+The main text is what stands in article elements; on pages without one, in the slots.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import takewhile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline import session
@@ -43,11 +46,13 @@ ASIDE_WORDS = set(
     "nav navbar navigation newsletter notice popup promo related respond share sharing sidebar social sponsor sponsored "
     "subscribe".split()
 )
+# Elements that lay out a page; others belong to its text and differ between pages of one layout.
+FRAME = set("html body div section main table tbody tr td center".split())
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 WHITE = re.compile(r"\s+")
 
 
-def _end_implied(stack: list[tuple[str, bool, bool]], name: str) -> None:
+def _end_implied(stack: list[tuple[str, int, bool, int]], name: str) -> None:
     """A block ends an open paragraph, and a list item the item before it."""
     low = len(stack)
     while low and (stack[low - 1][0] in INLINE or stack[low - 1][0] == "p"):
@@ -60,13 +65,26 @@ def _end_implied(stack: list[tuple[str, bool, bool]], name: str) -> None:
             break
 
 
-def blocks(page: str) -> list[tuple[str, bool, bool, str]]:
-    """Text blocks in page order: element path, inside an article, outside asides, text.
+class Block(NamedTuple):
+    """A text block: its element's path and number, the article it is in, and whether it is outside asides.
+
+    ``article`` numbers the innermost article element, or main element with a minus sign; 0 is neither.
+    """
+
+    path: str
+    element: int
+    article: int
+    outside: bool
+    text: str
+
+
+def blocks(page: str) -> list[Block]:
+    """Text blocks in page order.
 
     White space inside a block is one space.  Unclosed elements end with their parent.
     """
-    stack: list[tuple[str, bool, bool]] = []
-    out: list[tuple[str, bool, bool, str]] = []
+    stack: list[tuple[str, int, bool, int]] = []
+    out: list[Block] = []
     text: list[str] = []
     at = 0
 
@@ -74,9 +92,9 @@ def blocks(page: str) -> list[tuple[str, bool, bool, str]]:
         joined = WHITE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
         if joined:
-            article, aside = stack[-1][1:] if stack else (False, False)
-            path = "/".join(name for name, _, _ in stack if name not in INLINE and name != "p")
-            out.append((path, article, not aside, joined))
+            article, aside = stack[-1][1:3] if stack else (0, False)
+            around = [(own[0], own[3]) for own in stack if own[0] not in INLINE and own[0] != "p"]
+            out.append(Block("/".join(own for own, _ in around), around[-1][1] if around else 0, article, not aside, joined))
 
     for token in TOKEN.finditer(page):
         text.append(page[at : token.start()])
@@ -89,104 +107,164 @@ def blocks(page: str) -> list[tuple[str, bool, bool, str]]:
         elif name == "br":
             text.append(" ")
         if token[2]:
-            if any(name == own for own, _, _ in stack):
+            if any(name == own[0] for own in stack):
                 while stack.pop()[0] != name:
                     pass
         elif name not in VOID and not token[4].endswith("/>"):
             if name not in INLINE:
                 _end_implied(stack, name)
-            article, aside = stack[-1][1:] if stack else (False, False)
+            article, aside = stack[-1][1:3] if stack else (0, False)
+            main = name == "main"
             if not aside and token[4] != ">":
                 words = {w for m in MARKS.findall(token[4]) for w in re.split(r"[^a-z]+", "".join(m).lower())}
                 aside = bool(words & ASIDE_WORDS) and name not in ("html", "body", "article", "main")
-                article |= "main" in words and "role" in token[4].lower()
-            stack.append((name, article or name in ("article", "main"), aside or name in ASIDE))
+                main |= "main" in words and "role" in token[4].lower()
+            if name == "article" or main:
+                article = at if name == "article" else -at
+            stack.append((name, article, aside or name in ASIDE, at))
     text.append(page[at:])
     close()
     return out
 
 
 def _token_hash(kind: str, value: str) -> int:
-    return xxhash.xxh3_64_intdigest(f"{kind}:{value}") >> 1
+    return (xxhash.xxh3_64_intdigest(f"{kind}:{value}") >> 1) or 1
+
+
+def _text_token(block: Block) -> int:
+    return _token_hash("text", f"{block.path}\n{block.text}")
+
+
+def layout_of(found: list[Block]) -> int:
+    """Pages whose text stands in the same outer layout elements have the same layout."""
+    paths = {b.path for b in found if b.outside}
+    frames = {"/".join(takewhile(FRAME.__contains__, path.split("/"))) for path in paths}
+    return _token_hash("layout", "\n".join(sorted(frames)))
 
 
 def host_of(url: str) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
 
 
-def templates(pages: DataFrame, min_pages: int) -> DataFrame:
-    """Per host the fixed text blocks of its template.
+def templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """Fixed wording (``fixed``, hashes of text blocks) per ``host`` and ``layout``; layout 0 is all of the host.
 
-    ``pages`` has ``id``, ``url`` and ``html``.  The template is the equivalence class of tokens
-    found once on every page, for hosts of at least ``min_pages`` pages.
+    ``pages`` has ``id``, ``host`` and ``html``.  Pages without text are not counted.  A class is part
+    of the template when at least ``min_pages`` pages hold it and they are ``min_share`` of the pages
+    of the host or layout, or when it has the occurrence vector of the repeated element it stands in.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = repeats.mix(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
-            sums: dict[tuple[str, str, int], int] = {}
+            sums: dict[tuple[str, int, int, int], list[int]] = {}
             for key, host, page in zip(keys.tolist(), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 found = blocks(page or "")
-                texts = Counter(text for _, _, outside, text in found if outside)
-                for kind, value, times in [("page", "", 1), *(("text", t, n) for t, n in texts.items())]:
-                    own = (host, kind, _token_hash(kind, value))
-                    sums[own] = (sums.get(own, 0) + key * times) % (1 << 62)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "host": pa.array([h for h, _, _ in sums], pa.string()),
-                    "kind": pa.array([k for _, k, _ in sums], pa.string()),
-                    "token": pa.array([t for _, _, t in sums], pa.int64()),
-                    "vector": pa.array(sums.values(), pa.int64()),
-                }
+                if not found:
+                    continue
+                layout = layout_of(found)
+                paths = {b.path: _token_hash("element", b.path) for b in found if b.outside}
+                tokens = Counter((_text_token(b), paths[b.path]) for b in found if b.outside)
+                tokens.update((paths[path], 0) for path, _ in {(b.path, b.element) for b in found if b.outside})
+                tokens[0, 0] = 1
+                for (token, element), times in tokens.items():
+                    own = sums.setdefault((host, layout, token, element), [0, 0, 0])
+                    own[0] = (own[0] + key * times) % (1 << 62)
+                    own[1] += 1
+                    own[2] += times
+            columns = [*zip(*(k + tuple(v) for k, v in sums.items()))] or [()] * 7
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int64() if i else pa.string()) for i, c in enumerate(columns)], names=names
             )
 
+    names = ["host", "layout", "token", "element", "vector", "pages", "times"]
+    sums = [
+        F.expr(f"cast(sum(cast(vector as decimal(38,0))) % {1 << 62} as long)").alias("vector"),
+        F.sum("pages").alias("pages"),
+        F.sum("times").alias("times"),
+    ]
     session.checkpoint_root(pages.sparkSession)
-    tokens = (
+    by_layout = (
         pages.select("id", "host", "html")
-        .mapInArrow(count, "host string, kind string, token long, vector long")
-        .groupBy("host", "kind", "token")
-        .agg(F.expr(f"sum(cast(vector as decimal(38,0))) % {1 << 62}").alias("vector"))
+        .mapInArrow(count, "host string, " + ", ".join(f"{n} long" for n in names[1:]))
+        .groupBy(*names[:4])
+        .agg(*sums)
         .checkpoint()
     )
-    many = pages.groupBy("host").count().where(F.col("count") >= min_pages).select("host")
-    # Joined on the vector as well, so the tokens of a host with very many pages are spread over tasks.
-    whole = tokens.where("kind = 'page'").select("host", "vector")
-    template = tokens.where("kind = 'text'").join(whole, ["host", "vector"])
-    fixed = template.groupBy("host").agg(F.collect_list("token").alias("fixed"))
-    return many.join(fixed, "host")
+    by_host = by_layout.groupBy("host", "token", "element").agg(*sums).withColumn("layout", F.lit(0).cast("long"))
+    classes = by_layout.unionByName(by_host).where(F.col("pages") >= min_pages).checkpoint()
+    whole = classes.where("token = 0").select("host", "layout", F.col("pages").alias("of"))
+    texts = classes.where("element != 0")
+    common = texts.join(broadcast_if_small(whole), ["host", "layout"]).where(F.col("pages") >= min_share * F.col("of"))
+    elements = classes.where("element = 0 and token != 0").select("host", "layout", F.col("token").alias("element"), "vector")
+    items = texts.where("times > pages").join(elements, ["host", "layout", "element", "vector"])
+    fixed = common.select("host", "layout", "token").union(items.select("host", "layout", "token"))
+    return fixed.groupBy("host", "layout").agg(F.collect_set("token").alias("fixed")).checkpoint()
 
 
 def main_text(
-    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = 5
+    pages: DataFrame,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+    min_pages: int = 5,
+    min_share: float = 0.8,
 ) -> DataFrame:
-    """The article of every page: its blocks in page order, joined by an empty line.
+    """The main text of every page: its blocks in page order, joined by an empty line.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, markup and reader
-    comments are left out; nothing else of an article is.  Pages without an article element are cut
-    by the template of their host, if it has at least ``min_pages`` pages: all slots
-    stay, without the wording that every page repeats.  Returns ``id_col``, ``url_col`` and ``text``, empty where there is none.
-    Ids must be distinct, non-null integers.  A null page has no text; pages without a URL count
-    as one host; other columns are ignored, whatever their names.
+    comments are left out, and so is the wording of the page's template (see :func:`templates`).
+    All slots of the template stay.  Pages with article or main elements are cut to those instead.
+    A page without any text of its own keeps the wording it has.  Returns ``id_col``, ``url_col``
+    and ``text``, empty where there is none.  Ids must be distinct, non-null integers.  A null page
+    has no text; pages without a URL count as one host; other columns are ignored, whatever their names.
     """
     own = pages.select(
         F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), host_of(url_col).alias("host"), F.col(html_col).alias("html")
     )
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for page, fixed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                found = blocks(page or "")
-                inside = [b for b in found if b[1]]
-                if not inside:
-                    known = set(fixed or ())
-                    inside = [b for b in found if _token_hash("text", b[3]) not in known] or found
-                texts.append("\n\n".join(text for _, _, outside, text in inside if outside))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["id", "url", "text"])
-
-    found = own.join(broadcast_if_small(templates(own, min_pages)), "host", "left")
-    return (
-        found.select("id", "url", "html", "fixed")
-        .mapInArrow(extract, "id long, url string, text string")
-        .toDF(id_col, url_col, "text")
+            found = [blocks(page or "") for page in batch.column(3).to_pylist()]
+            outside = [[b for b in page if b.outside] for page in found]
+            flat = [b for page in outside for b in page]
+            parts = pa.StructArray.from_arrays(
+                [
+                    pa.array([b.text for b in flat], pa.string()),
+                    pa.array([_text_token(b) for b in flat], pa.int64()),
+                    pa.array([b.article for b in flat], pa.int32()),
+                ],
+                names=["text", "token", "article"],
+            )
+            ends = np.cumsum([0, *map(len, outside)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(map(layout_of, found), pa.int64()), pa.ListArray.from_arrays(pa.array(ends), parts)],
+                names=["id", "url", "host", "layout", "blocks"],
+            )
+
+    fixed = templates(own, min_pages, min_share)
+    of_host = fixed.where("layout = 0").select("host", F.col("fixed").alias("of_host"))
+    of_layout = fixed.where("layout != 0").withColumnRenamed("fixed", "of_layout")
+    none = F.array().cast("array<bigint>")
+    found = (
+        own.mapInArrow(parse, "id long, url string, host string, layout long, blocks array<struct<text:string,token:long,article:int>>")
+        .join(broadcast_if_small(of_host), "host", "left")
+        .join(broadcast_if_small(of_layout), ["host", "layout"], "left")
+        .withColumn("fixed", F.concat(F.coalesce("of_host", none), F.coalesce("of_layout", none)))
+    )
+
+    def varies(b: Column) -> Column:
+        return ~F.array_contains("fixed", b["token"])
+
+    found = found.withColumn(
+        "articles", F.array_distinct(F.filter(F.transform("blocks", lambda b: b["article"]), lambda a: a != 0))
+    )
+    chosen = F.when(
+        F.size("articles") > 0,
+        F.filter("blocks", lambda b: b["article"] != 0),
+    ).otherwise(F.filter("blocks", lambda b: (b["article"] != 0) | varies(b)))
+    found = found.select("id", "url", "blocks", chosen.alias("chosen"))
+    kept = F.when(F.size("chosen") > 0, F.col("chosen")).otherwise(F.col("blocks"))
+    return found.select(
+        F.col("id").alias(id_col), F.col("url").alias(url_col), F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text")
     )
