@@ -47,3 +47,11 @@ def test_blank_and_error_pages_do_not_hide_the_template(spark):
     found = texts_of(spark, [*pages, (url, None), (url, " "), (url, "<div>Not found</div>")])
     assert found[3] == "Text 3" and found[4] == "Text 4\n\nNote 4.0\n\nNote 4.1"
     assert found[12:] == [*(f"Cell {i}" for i in range(6)), "", "", "Not found"]
+
+
+def test_article_elements_only_choose_among_slots(spark):
+    main = "<div>Side {0}</div><main><h2>Our magazine</h2><p>Story {0}</p><p>Share this</p></main>"
+    offer = "<article>Join our club</article><article>Report {0}<p>All rights reserved</p></article>"
+    pages = [("http://main.example/", main.format(i)) for i in range(6)] + [("http://offer.example/", offer.format(i)) for i in range(6)]
+    found = texts_of(spark, pages)
+    assert found == [f"Story {i}" for i in range(6)] + [f"Report {i}\n\nAll rights reserved" for i in range(6)]

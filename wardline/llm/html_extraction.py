@@ -8,7 +8,7 @@ Together they are the template; what stands between its wording are the slots, w
 from page to page.  Vectors are compared by sums of hashes, so a host with very many pages is
 combined before the shuffle.
 
-The main text is what stands in article elements; on pages without one, in the slots.
+The main text is taken from the slots.  Article elements only choose among them.
 """
 
 from __future__ import annotations
@@ -214,7 +214,8 @@ def main_text(
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, markup and reader
     comments are left out, and so is the wording of the page's template (see :func:`templates`).
-    All slots of the template stay.  Pages with article or main elements are cut to those instead.
+    All slots of the template stay.  If some are in article or main elements, only those do; an
+    article element with a slot is taken whole, as its author may repeat a sentence on many pages.
     A page without any text of its own keeps the wording it has.  Returns ``id_col``, ``url_col``
     and ``text``, empty where there is none.  Ids must be distinct, non-null integers.  A null page
     has no text; pages without a URL count as one host; other columns are ignored, whatever their names.
@@ -257,11 +258,11 @@ def main_text(
         return ~F.array_contains("fixed", b["token"])
 
     found = found.withColumn(
-        "articles", F.array_distinct(F.filter(F.transform("blocks", lambda b: b["article"]), lambda a: a != 0))
+        "articles", F.array_distinct(F.filter(F.transform("blocks", lambda b: F.when(varies(b), b["article"]).otherwise(0)), lambda a: a != 0))
     )
     chosen = F.when(
         F.size("articles") > 0,
-        F.filter("blocks", lambda b: b["article"] != 0),
+        F.filter("blocks", lambda b: F.array_contains("articles", b["article"]) & ((b["article"] > 0) | varies(b))),
     ).otherwise(F.filter("blocks", lambda b: (b["article"] != 0) | varies(b)))
     found = found.select("id", "url", "blocks", chosen.alias("chosen"))
     kept = F.when(F.size("chosen") > 0, F.col("chosen")).otherwise(F.col("blocks"))
