@@ -67,6 +67,7 @@ def test_fixed_patterns_and_contexts(spark):
     # Addresses and numbers are invented for the test.
     texts = [
         None, "", "é日 x.y@a-b.example.com, a@b.co_x@y.zz a@b @c.de 1.2.3.4.5.6.7.8 256.1.1.1 0001.02.3.255",
+        "10.0.0.1 0.0.0.0 192.168.0.7 000.00.0.256",
         "4111 1111-1111 1111 4111111111111112 +1 (017) 555-7713. +12 +1234567890123456 ++49 30 1234567 5",
         "9" * 30_000, "a" * 30_000, "1." * 9_000, "a@" * 5_000, "+1" + " ()" * 9_000,
     ]

@@ -29,7 +29,7 @@ PATTERNS = {
     # Six digits or more with usual separators: what a context may prove to be an identifier.
     "number": r"(?<![0-9A-Za-z.+@-])[(]?[0-9](?:[ ().-]{0,2}[0-9]){5,}+(?![A-Za-z0-9@])",
 }
-IP = r"0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+IP = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 CONTEXT_CHARS = 80
 FOUND = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 
