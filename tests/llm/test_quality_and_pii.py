@@ -37,6 +37,15 @@ def test_measures_and_verdicts(spark):
     assert quality_rules.judge_documents(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_not_boilerplate(spark):
+    body = [prose(12, f"line{i}y") for i in range(12)]
+    rows = [(i, "\n".join([*body, f"edit{i}"]), "site") for i in range(60)]
+    rows += [(100 + i, prose(30, i), "site") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    found = quality_rules.judge_documents(docs).collect()
+    assert len(found) == 120 and all(r.kept and not r.n_common_words for r in found)
+
+
 def luhn(d):
     return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
 

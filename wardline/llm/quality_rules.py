@@ -1,8 +1,8 @@
 """Rules that reject poor documents: repetition inside a text, and lines that fill a whole host.
 
 Navigation, notices and other boilerplate recur over the documents of one host.  Lines are
-normalised and hashed; for each host the distinct documents holding a line are counted, lines
-above the limits no longer count as text, and documents with too little left are rejected.
+normalised and hashed; for each host the distinct documents holding a line are counted, near
+copies once; lines above the limits no longer count as text, and documents with too little left are rejected.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm import repeats
+from wardline import session
+from wardline.llm import ngram_join, repeats
+from wardline.sources.small import broadcast_if_small
 
 WHITE_SPACE = b" \t\n\x0b\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -76,48 +78,83 @@ def measure_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return own.mapInArrow(measure, f"id {kind}, " + ", ".join(f"{m} long" for m in MEASURES))
 
 
+def near_copies(docs: DataFrame, text_col: str, copies: DataFrame) -> DataFrame:
+    """Per text hash ``copy`` its ``group`` of near copies, where it is not the hash itself."""
+    texts = (
+        docs.select(F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text"))
+        .join(broadcast_if_small(copies), "copy", "left_semi")
+        .groupBy("copy")
+        .agg(F.first("text").alias("text"))
+    )
+    found = ngram_join.similar_documents(texts, "copy", "text")
+    return found.where("class_id != copy").select("copy", F.col("class_id").alias("group")).checkpoint()
+
+
 def boilerplate_words(
     docs: DataFrame, id_col: str, text_col: str, host_col: str, min_docs: int, max_share: float
 ) -> DataFrame:
     """Words of each document that stand in lines common on its host, where there are any.
 
     A line is common when at least ``min_docs`` distinct texts of the host hold it and they make
-    up more than ``max_share`` of the host's distinct texts.  Copies of a text count once, so a
-    text is not held against its own copies.
+    up more than ``max_share`` of the host's distinct texts.  Copies and near copies of a text
+    count once, so a text is not held against them.
     """
+    session.checkpoint_root(docs.sparkSession)
     lines = F.array_distinct(
         F.transform(
             F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), "\n"),
             lambda x: F.btrim(x, F.lit(WHITE_SPACE.decode())),
         )
     )
-    own = docs.select(
-        F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.xxhash64(text_col).alias("copy"), lines.alias("lines")
+    host = F.xxhash64(F.col(host_col).isNull(), F.col(host_col)).alias("host")
+    texts = docs.select(host, F.xxhash64(text_col).alias("copy"))
+    held = (
+        docs.select(host, F.xxhash64(text_col).alias("copy"), F.length(text_col).alias("chars"), lines.alias("lines"))
+        .select("host", "copy", "chars", F.explode(F.filter("lines", lambda x: x != "")).alias("line"))
+        .select(
+            "host",
+            F.xxhash64("line").alias("h1"),
+            F.xxhash64(F.lit(1), "line").alias("h2"),
+            "copy",
+            "chars",
+            F.length("line").alias("size"),
+            F.size(F.split("line", r"[ \t\n\x0B\f\r]+")).alias("words"),
+        )
     )
-    found = own.select(
-        "id", "host", "copy", F.explode(F.filter("lines", lambda x: x != "")).alias("line")
-    ).select(
-        "id",
-        "host",
-        "copy",
-        F.xxhash64("line").alias("h1"),
-        F.xxhash64(F.lit(1), "line").alias("h2"),
-        F.size(F.split("line", r"[ \t\n\x0B\f\r]+")).alias("words"),
+    line = ["host", "h1", "h2"]
+    many = (
+        held.groupBy(*line, "copy").agg(F.lit(1)).groupBy(*line).agg(F.count("*").alias("n")).where(F.col("n") >= min_docs)
+    ).select(*line).checkpoint()
+    shared = (
+        held.join(broadcast_if_small(many), line)
+        .groupBy(*line, "copy")
+        .agg(*(F.first(c).alias(c) for c in ("chars", "size", "words")))
+        .checkpoint()
     )
-    texts = docs.groupBy(F.col(host_col).alias("host"), F.xxhash64(text_col).alias("copy")).agg(F.lit(1))
-    hosts = texts.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("texts"))
+    # Only texts that consist mostly of such lines can be near copies that make them common.
+    mostly = shared.groupBy("host", "copy").agg(F.sum("size").alias("size"), F.first("chars").alias("chars"))
+    mostly = mostly.where("2 * size > chars").select("copy").distinct().checkpoint()
+    if not mostly.isEmpty():
+        groups = broadcast_if_small(near_copies(docs, text_col, mostly))
+        own = F.coalesce("group", "copy").alias("own")
+        texts = texts.distinct().join(groups, "copy", "left").select("host", own)
+        counted = shared.join(groups, "copy", "left").select(*line, own)
+    else:
+        texts, counted = texts.withColumnRenamed("copy", "own"), shared.select(*line, F.col("copy").alias("own"))
+    hosts = texts.groupBy("host", "own").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("texts"))
     common = (
-        found.groupBy("host", "h1", "h2", "copy")
+        counted.groupBy(*line, "own")
         .agg(F.lit(1))
-        .groupBy("host", "h1", "h2")
+        .groupBy(*line)
         .agg(F.count("*").alias("n"))
         .where(F.col("n") >= min_docs)
-        .join(hosts, F.col("host").eqNullSafe(F.col("of")))
+        .join(hosts, "host")
         .where(F.col("n") > max_share * F.col("texts"))
-        .select(F.col("host").alias("of"), F.col("h1").alias("c1"), F.col("h2").alias("c2"))
+        .select(*line)
     )
-    same = (F.col("h1") == F.col("c1")) & (F.col("h2") == F.col("c2")) & F.col("host").eqNullSafe(F.col("of"))
-    return found.join(common, same).groupBy("id").agg(F.sum("words").alias("n_common_words"))
+    words = shared.join(common, line).groupBy("host", "copy").agg(F.sum("words").alias("n_common_words"))
+    ids = docs.select(F.col(id_col).alias("id"), host, F.xxhash64(text_col).alias("copy"))
+    return ids.join(broadcast_if_small(words.checkpoint()), ["host", "copy"]).select("id", "n_common_words")
 
 
 def judge_documents(
