@@ -54,5 +54,11 @@ def test_links_and_classes_match_brute_force(spark, monkeypatch, cell_rows, smal
     assert {i: r.n_links for i, r in found.items()} == {i: sum(i in p for p in pairs) for i in sets}
 
 
+def test_equal_sets_have_equal_fingerprints():
+    tokens, sizes = ngram_join.shingle_sets(["a b c d e f g h", "other words " * 9] * 500, 5)
+    for prints in ngram_join.fingerprints(tokens, sizes):
+        assert len(set(prints.tolist())) == 2
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert ngram_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0

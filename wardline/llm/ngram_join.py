@@ -117,6 +117,15 @@ def links_within(tokens, sizes, copies, chunk, leaves, leaf, threshold):
     return linked
 
 
+def fingerprints(tokens: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Two 64-bit sums of hashes per set; equal sets have equal ones wherever they stand."""
+    ends = np.cumsum(sizes)
+    wide = tokens.astype(np.uint64) + np.uint64(1)
+    zero = np.zeros(1, dtype=np.uint64)
+    sums = [np.concatenate([zero, np.cumsum(repeats.mix(wide * np.uint64(m)))]) for m in (3, 0x9E3779B97F4A7C15)]
+    return [s[ends] - s[ends - sizes] for s in sums]
+
+
 def _compare(threshold: float):
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         """Rows of one cell at a time; rows arrive sorted by cell."""
@@ -195,10 +204,7 @@ def similar_documents(
         for ids, texts in _slices(batches):
             tokens, sizes = shingle_sets(texts, shingle)
             marks = sampled(tokens, sizes, runs * per_run)
-            ends = np.cumsum(sizes)
-            wide = tokens.astype(np.uint64) + np.uint64(1)
-            sums = [np.concatenate([[0], np.cumsum(repeats.mix(wide * np.uint64(m)))]).astype(np.uint64) for m in (3, 0x9E3779B97F4A7C15)]
-            prints = [pa.array((s[ends] - s[ends - sizes]).view(np.int64)) for s in sums]
+            prints = [pa.array(p.view(np.int64)) for p in fingerprints(tokens, sizes)]
             flat = pa.ListArray.from_arrays(
                 pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * marks.shape[1]), pa.array(marks.ravel())
             )
