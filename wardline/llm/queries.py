@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardline.llm import (
     decontamination,
     html_extraction,
+    language_id,
     line_dedup,
     ngram_join,
     pii,
@@ -118,3 +119,12 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as sampled subword pieces that were checked to spell its text again."""
     found = sentence_pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces")
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a quarter of them is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.learn(docs.where(~held_out))
+    found = language_id.predict(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
