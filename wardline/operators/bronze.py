@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.schema import BRONZE_COLUMNS, RAW_FIELDS
-from wardline.sources.landing import feed_folders, feed_lines
+from wardline.sources.landing import feed_folders, feed_lines, folder_of
 from wardline.sources.records import EXPECTED_FIELDS, parse_records
 
 DEFAULT_RUN_TS = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -51,13 +51,16 @@ def bronze_rows(lines: DataFrame, feeds: DataFrame, run_ts=DEFAULT_RUN_TS) -> Da
 
 
 def feeds_without_full_record(lines: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Feeds none of whose records has exactly 15 fields (bronze must not be written)."""
+    """Feeds none of whose records has exactly 15 fields (bronze must not be replaced)."""
+    records = feed_records(lines, feeds, with_field_count=True)
+    return narrow_feeds(records.withColumnRenamed("file_path", "source_path"), feeds)
+
+
+def narrow_feeds(rows: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Feeds without a full record, by the ``field_count`` of their rows."""
     full = (
-        feed_records(lines, feeds, with_field_count=True)
-        .where(F.col("field_count") == EXPECTED_FIELDS)
-        .select("tenant_id", "tenant_name", "feed_folder")
+        rows.where(F.col("field_count") == EXPECTED_FIELDS)
+        .select("tenant_id", "tenant_name", folder_of(F.col("source_path")).alias("feed_folder"))
         .distinct()
     )
-    return feed_folders(feeds).join(
-        full, ["tenant_id", "tenant_name", "feed_folder"], "left_anti"
-    )
+    return feed_folders(feeds).join(full, ["tenant_id", "tenant_name", "feed_folder"], "left_anti")

@@ -56,23 +56,33 @@ def bronze_job(
         feeds = feeds.where(F.col("tenant_id") == F.lit(tenant))
         if feeds.isEmpty():
             raise ValueError(f"{tenant!r} is not an active csv_admission feed")
-    narrow = bronze_ops.feeds_without_full_record(lines, feeds).collect()
-    if narrow:
-        raise FeedWidthError(
-            "feeds without any 15-field record: "
-            + ", ".join(f"{r['tenant_id']} ({r['feed_folder']})" for r in narrow)
-        )
-    rows = bronze_ops.bronze_rows(lines, feeds, run_ts)
-    if store.exists("erased_patients"):
-        rows = erasure.without_patients(rows, store.read("erased_patients"))
-    if tenant is None:
-        store.replace(rows, "bronze")
+
+    def require_width(narrow: DataFrame) -> None:
+        found = narrow.collect()
+        if found:
+            names = ", ".join(f"{r['tenant_id']} ({r['feed_folder']})" for r in found)
+            raise FeedWidthError(f"feeds without any 15-field record: {names}")
+
+    def check_written(folder: str) -> None:
+        require_width(bronze_ops.narrow_feeds(spark.read.format(store.fmt).load(folder), feeds))
+
+    if tenant is None and not store.exists("erased_patients"):
+        # The text is read once: field counts are stored with the rows and looked at before the table changes.
+        records = bronze_ops.feed_records(lines, feeds, with_field_count=True)
+        rows = bronze_ops.stamp_lineage(records, run_ts, extra=("field_count",))
+        count = store.replace_all({"bronze": rows}, check_written)["bronze"]
     else:
-        store.replace_tenant(rows, "bronze", tenant)
+        require_width(bronze_ops.feeds_without_full_record(lines, feeds))
+        rows = bronze_ops.bronze_rows(lines, feeds, run_ts)
+        if store.exists("erased_patients"):
+            rows = erasure.without_patients(rows, store.read("erased_patients"))
+        if tenant is None:
+            count = store.replace(rows, "bronze")
+        else:
+            count = store.replace_tenant(rows, "bronze", tenant)
     stored = store.read("bronze")
     if tenant is not None:
         stored = stored.where(F.col("tenant_id") == F.lit(tenant))
-    count = stored.count()
     log.info("bronze rows written: %d", count)
     return JobResult({"bronze": count}, save_bronze_reports(store, stored))
 
@@ -110,20 +120,12 @@ def silver_job(
     # The rows come shuffled by admission: gathered by tenant, they make few and large files.
     store.replace(validated.hint("rebalance", F.col("tenant_id")), staged_name)
     staged = store.read(staged_name, schema.QUARANTINE_COLUMNS)
-    valid = quality.valid_rows(staged)
     quarantine = quality.quarantine_rows(staged)
+    tables = {"silver_valid": quality.valid_rows(staged), "silver_quarantine": quarantine}
     if tenant is None:
-        store.replace(valid, "silver_valid")
-        store.replace(quarantine, "silver_quarantine")
+        result = store.replace_all(tables)
     else:
-        store.replace_tenant(valid, "silver_valid", tenant)
-        store.replace_tenant(quarantine, "silver_quarantine", tenant)
-    counts = staged.groupBy("validation_status").count().collect()
-    by_status = {r["validation_status"]: r["count"] for r in counts}
-    result = {
-        "silver_valid": int(by_status.get("VALID", 0)),
-        "silver_quarantine": int(by_status.get("INVALID", 0)),
-    }
+        result = {name: store.replace_tenant(df, name, tenant) for name, df in tables.items()}
     log.info("silver rows written: %s", result)
     return JobResult(result, {"validated": staged, **save_silver_reports(store, bronze, quarantine)})
 
@@ -148,16 +150,13 @@ def gold_job(spark: SparkSession, store: TableStore, tenant: str | None = None)
         valid = valid.where(F.col("tenant_id") == F.lit(tenant))
     gold = publish.gold_admissions(valid)
     metrics = publish.gold_metrics(valid)
+    tables = {"gold_admissions": gold, "gold_metrics": metrics}
     if tenant is None:
-        store.replace(gold, "gold_admissions")
-        store.replace(metrics, "gold_metrics")
+        counts = store.replace_all(tables)
     else:
-        store.replace_tenant(gold, "gold_admissions", tenant)
-        store.replace_tenant(metrics, "gold_metrics", tenant)
-    counts = {
-        "gold_admissions": store.count("gold_admissions"),
-        "gold_metrics": store.count("gold_metrics"),
-    }
+        for name, df in tables.items():
+            store.replace_tenant(df, name, tenant)
+        counts = {name: store.count(name) for name in tables}
     log.info("gold rows written: %s", counts)
     print(f"gold admissions rows: {counts['gold_admissions']}")
     return JobResult(counts)
@@ -179,6 +178,16 @@ def full_refresh(
     return counts
 
 
+def undo_refresh(spark: SparkSession, store: TableStore, versions: dict[str, int]) -> dict[str, int]:
+    """Give all five tables the rows they held at ``store.versions()``, and return their row counts.
+
+    Nothing is read but the stored tables.  Audit reports keep describing the later run.
+    """
+    session.prepare(spark)
+    store.restore({name: versions[name] for name in TABLE_COLUMNS})
+    return {name: store.count(name) for name in TABLE_COLUMNS}
+
+
 def tenant_rerun(
     spark: SparkSession,
     store: TableStore,
@@ -222,24 +231,25 @@ PATIENT_TABLES = [
 ]
 
 
-def _erase_rows(store: TableStore, name: str, patients: DataFrame) -> None:
-    """Rewrite the tenants of a table that hold rows of ``patients``, without those rows."""
-    rows = store.read(name)
+def _erase_rows(store: TableStore, name: str, path: str, patients: DataFrame) -> None:
+    """Rewrite the tenants of one stored version that hold rows of ``patients``, without those rows."""
+    rows = store.read(name, path=path)
     tenants = erasure.rows_of_patients(rows, patients).select("tenant_id").distinct().checkpoint()
     if tenants.isEmpty():
         return
     concerned = rows.join(broadcast_if_small(tenants), "tenant_id", "left_semi").select(*rows.columns)
     rest = erasure.without_patients(concerned, patients).checkpoint()
     if tenants.join(rest, "tenant_id", "left_anti").isEmpty():
-        store.replace_partitions(rest, name)
+        store.overwrite(rest, path, "dynamic")
     else:  # a tenant has no row left, and only a full rewrite removes its files
-        store.replace(erasure.without_patients(rows, patients).checkpoint(), name)
+        store.overwrite(erasure.without_patients(rows, patients).checkpoint(), path)
 
 
 def erase_patients(spark: SparkSession, store: TableStore, requests: DataFrame) -> DataFrame:
     """Delete patients, given as (tenant_id, mrn), from every table and report of the store.
 
-    The request list is kept as digests, by which the bronze job leaves these patients out when
+    Earlier versions of the tables, to which they could be restored, lose these patients too.  The
+    request list is kept as digests, by which the bronze job leaves these patients out when
     it reads the landed files again; it is stored first, so an interrupted run can be repeated.
     The landed files themselves, and tables outside the store, are not touched.  Returns the rows
     of each table before and after.
@@ -252,9 +262,11 @@ def erase_patients(spark: SparkSession, store: TableStore, requests: DataFrame)
     patients = patients.checkpoint()
     store.replace(patients, "erased_patients")
     before = {name: store.count(name) for name in TABLE_COLUMNS}
-    for name in filter(store.exists, PATIENT_TABLES):
-        _erase_rows(store, name, patients)
-    store.replace(publish.gold_metrics(store.read("silver_valid")), "gold_metrics")
+    for name in PATIENT_TABLES:
+        for path in store.folders(name):
+            _erase_rows(store, name, path, patients)
+    for metrics, valid in zip(store.folders("gold_metrics"), store.folders("silver_valid")):
+        store.overwrite(publish.gold_metrics(store.read("silver_valid", path=valid)), metrics)
     save_bronze_reports(store, store.read("bronze"))
     save_silver_reports(store, store.read("bronze"), store.read("silver_quarantine"))
     return spark.createDataFrame(

@@ -8,6 +8,8 @@ under a fresh folder in the shared checkpoint area and return what they wrote.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ from wardline.schema import GOLD_COLUMNS
 from wardline.sources import landing
 
 
+# A year too early: later admissions would count as future ones.
+MISTAKEN_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
+
+
 def _feed(spark: SparkSession, folder: str) -> AdmissionFeed:
     return AdmissionFeed.from_folder(spark, folder)
 
@@ -349,6 +355,20 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.written_counts(spark, counts)
 
 
+def refresh_rollback(spark: SparkSession, folder: str, mistaken_as_of=MISTAKEN_AS_OF) -> DataFrame:
+    """A right refresh, one with a mistaken ``as_of``, and the way back; rows of each table in turn."""
+    feed = _feed(spark, folder)
+    store = TableStore(spark, session.scratch_dir(spark, "rollback"))
+    before = jobs.full_refresh(spark, store, feed.lines, feed.tenant_config, feed.as_of, feed.run_ts)
+    right = store.versions()
+    mistaken = jobs.full_refresh(spark, store, feed.lines, feed.tenant_config, mistaken_as_of, feed.run_ts)
+    restored = jobs.undo_refresh(spark, store, right)
+    return spark.createDataFrame(
+        [(name, before[name], mistaken[name], restored[name]) for name in restored],
+        "table_name string, rows_before bigint, rows_mistaken bigint, rows_restored bigint",
+    )
+
+
 def tenant_rerun(spark: SparkSession, folder: str, tenant: str | None = None) -> DataFrame:
     """Full refresh, then a rerun of one tenant; returns gold admissions after the rerun.
 
