@@ -55,3 +55,11 @@ def test_article_elements_only_choose_among_slots(spark):
     pages = [("http://main.example/", main.format(i)) for i in range(6)] + [("http://offer.example/", offer.format(i)) for i in range(6)]
     found = texts_of(spark, pages)
     assert found == [f"Story {i}" for i in range(6)] + [f"Report {i}\n\nAll rights reserved" for i in range(6)]
+
+
+def test_only_whole_names_mark_asides(spark):
+    page = """<body><div class="site-header">Shop {0}</div><article><header class="entry-header"><h1>Title {0}</h1></header>
+<h2 class="section-header">Part {0}</h2><div class="related-work">Earlier studies {0}</div><div class="share">Share {0}</div>
+<div class="comment-list">First {0}!</div><nav>Next {0}</nav></article><header>Menu {0}</header></body>"""
+    found = texts_of(spark, [("http://h.example/", page.format(i)) for i in range(4)])
+    assert found[2] == "Title 2\n\nPart 2\n\nEarlier studies 2"

@@ -91,3 +91,22 @@ def test_fixed_patterns_and_contexts(spark):
     extra = {i: [texts[i][s.start : s.end] for s in r.spans if s not in r.base] for i, r in found.items()}
     assert {i: x for i, x in extra.items() if x} == {len(texts) - 2: ["4111222233334445"]}
     assert pii.find_identifiers(docs.limit(0)).count() == 0
+
+
+def test_a_number_is_never_an_address_and_rows_keep_their_own_spans(spark):
+    # Addresses and numbers are made up.
+    rows = [(i, f"Please contact us at name{i}@mail.example today", "x") for i in range(20)]
+    rows += [(100, "Please contact us at 5551234567 today", "x"), (None, "call +49 30 1234567", "x"), (None, "ip 10.0.0.1", "x")]
+    rows += [(101, "a@b.example and c@d.example", "x")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kind string")
+    found = pii.find_identifiers(docs).collect()
+    spans = sorted((r.doc_id or 0, [(s.kind, s.start, s.end) for s in r.spans]) for r in found if r.doc_id is None or r.doc_id >= 100)
+    two = (101, [("email", 0, 11), ("email", 16, 27)])
+    assert spans == [(0, [("ip", 3, 11)]), (0, [("phone", 5, 19)]), (100, []), two, two]
+
+
+def test_very_many_addresses_in_one_text(spark):
+    text = " ".join(f"n{i:06d}@x.example" for i in range(100_000))
+    found = pii.find_identifiers(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert len(found.base) == 100_000
+    assert (found.base[-1].start, found.base[-1].end) == (len(text) - 17, len(text))

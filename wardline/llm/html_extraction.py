@@ -39,19 +39,28 @@ TOKEN = re.compile(
 )
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-# Elements that never hold article text, and words in class or id that mark others.
+# Elements that never hold article text (an article's own header does), and words that mark others.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "button", "dialog", "head"}
 ASIDE_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header menu modal "
     "nav navbar navigation newsletter notice popup promo related respond share sharing sidebar social sponsor sponsored "
     "subscribe".split()
 )
+# Words that say only where or how: a class or id of these and at least one of the above marks an aside.
+PLACE_WORDS = set("area bar block bottom box container global inner left list main outer page right section site top widget wrap wrapper".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that lay out a page; others belong to its text and differ between pages of one layout.
 FRAME = set("html body div section main table tbody tr td center".split())
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 WHITE = re.compile(r"\s+")
 
 
+def _marks_aside(name: str) -> bool:
+    """Whether a whole class or id names an aside, as ``site-footer`` does and ``related-work`` does not."""
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return bool(words & ASIDE_WORDS) and words <= ASIDE_WORDS | PLACE_WORDS
+
+
 def _end_implied(stack: list[tuple[str, int, bool, int]], name: str) -> None:
     """A block ends an open paragraph, and a list item the item before it."""
     low = len(stack)
@@ -116,12 +125,12 @@ def blocks(page: str) -> list[Block]:
             article, aside = stack[-1][1:3] if stack else (0, False)
             main = name == "main"
             if not aside and token[4] != ">":
-                words = {w for m in MARKS.findall(token[4]) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-                aside = bool(words & ASIDE_WORDS) and name not in ("html", "body", "article", "main")
-                main |= "main" in words and "role" in token[4].lower()
+                names = {w for m in MARKS.findall(token[4]) for w in "".join(m).lower().split()}
+                aside = name not in HEADINGS | {"html", "body", "article", "main"} and any(map(_marks_aside, names))
+                main |= "main" in names and "role" in token[4].lower()
             if name == "article" or main:
                 article = at if name == "article" else -at
-            stack.append((name, article, aside or name in ASIDE, at))
+            stack.append((name, article, aside or name in ASIDE and not (name == "header" and article > 0), at))
     text.append(page[at:])
     close()
     return out

@@ -83,6 +83,16 @@ def keep_bitmaps(
     )
 
 
+def kept_lines(text: Column, keep: Column) -> Column:
+    """The text without the lines that its bitmaps drop; all of it where there are none."""
+
+    def stays(_, i: Column) -> Column:
+        bits = F.coalesce(F.try_element_at(keep, F.floor(i / 64).cast("int")), F.lit(-1))
+        return F.getbit(bits, i % 64) == 1
+
+    return F.when(keep.isNull(), text).otherwise(F.array_join(F.filter(lines_of(text), stays), "\n"))
+
+
 def drop_shared_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -99,18 +109,9 @@ def drop_shared_lines(
     """
     own = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias(text_col))
     maps = keep_bitmaps(own, id_col, text_col, min_chars, min_docs)
-    lines = lines_of(F.col(text_col))
-
-    def stays(_, i: Column) -> Column:
-        bits = F.coalesce(F.try_element_at("keep", F.floor(i / 64).cast("int")), F.lit(-1))
-        return F.getbit(bits, i % 64) == 1
-
-    kept = F.when(F.col("keep").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.filter(lines, stays), "\n")
-    )
     return own.join(maps, id_col, "left").select(
         id_col,
-        kept.alias(text_col),
-        F.size(lines).cast("long").alias("n_lines"),
+        kept_lines(F.col(text_col), F.col("keep")).alias(text_col),
+        F.size(lines_of(F.col(text_col))).cast("long").alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
     )

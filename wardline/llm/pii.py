@@ -11,7 +11,9 @@ All steps are DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline import session
@@ -30,8 +32,7 @@ PATTERNS = {
     "number": r"(?<![0-9A-Za-z.+@-])[(]?[0-9](?:[ ().-]{0,2}[0-9]){5,}+(?![A-Za-z0-9@])",
 }
 IP = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-CONTEXT_CHARS = 80
-FOUND = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
+PIECES = "array<struct<kind:string,gap:string,value:string>>"
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -57,34 +58,28 @@ def holds(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def matches(text: Column, kind: str) -> Column:
-    """All matches of a kind's pattern with their place in characters and the text before each."""
+def pieces(text: Column, kind: str) -> Column:
+    """The text cut at the matches of a kind's pattern: each gap with the match after it."""
     pattern = PATTERNS[kind]
     pairs = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("found"))
-
-    def step(acc: Column, pair: Column) -> Column:
-        begin = acc["at"] + F.length(pair["gap"])
-        end = begin + F.coalesce(F.length(pair["value"]), F.lit(0))
-        item = F.struct(
-            F.lit(kind).alias("kind"),
-            begin.alias("start"),
-            end.alias("end"),
-            pair["value"].alias("value"),
-            F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("before"),
-        )
-        return F.struct(end.alias("at"), F.concat(acc["found"], F.array(item)).alias("found"))
+    return F.transform(pairs, lambda p: F.struct(F.lit(kind).alias("kind"), p["gap"].alias("gap"), p["value"].alias("value")))
+
 
-    found = F.aggregate(pairs, start, step)["found"]
-    return F.filter(found, lambda x: x["value"].isNotNull() & holds(kind, x["value"]))
+def document_key(id_col: str, text_col: str) -> Column:
+    """Tells documents apart by id and text, so that rows without an id or with a repeated one have their own."""
+    own = [F.col(id_col), F.col(text_col)]
+    return F.struct(F.xxhash64(*own).alias("a"), F.xxhash64(F.lit(1), *own).alias("b"))
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per match: identifiers of the four kinds, and numbers outside them (no kind)."""
+    """One row per match: identifiers of the four kinds, and numbers outside them.
+
+    ``start`` and ``end`` are places in characters, summed up over the pieces of the text.  The
+    ``context`` is the last two words before the match.
+    """
     text = F.col(text_col)
-    none = F.array().cast(FOUND)
     hit = {
         "email": F.contains(text, F.lit("@")),
         "ip": text.rlike(r"[0-9]\.[0-9]"),
@@ -92,14 +87,25 @@ def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         "phone": text.rlike(r"\+[0-9]"),
         "number": text.rlike("[0-9][ ().-]{0,2}[0-9]"),
     }
-    found = F.concat(*(F.when(hit[k], matches(text, k)).otherwise(none) for k in PATTERNS))
-    words = F.regexp_extract(F.lower("f.before"), r"([^\s]+\s+[^\s]+)[\s\"'(]*\z", 1)
-    return (
+    none = F.array().cast(PIECES)
+    cut = F.concat(*(F.when(hit[k], pieces(text, k)).otherwise(none) for k in PATTERNS))
+    # Read backwards, the words before a match are found without a search through the whole gap.
+    words = F.reverse(F.regexp_extract(F.reverse("gap"), r"\A[\s\"'(]*+(\S++\s++\S++)", 1))
+    size = F.length("gap") + F.coalesce(F.length("value"), F.lit(0))
+    rows = (
         docs.where(text.rlike("[0-9@]"))
-        .select(F.col(id_col).alias("id"), found.alias("found"))
-        .select("id", F.explode("found").alias("f"))
-        .select("id", "f.kind", "f.start", "f.end", "f.value", F.regexp_replace(words, r"\s+", " ").alias("context"))
+        .select(document_key(id_col, text_col).alias("doc"), cut.alias("cut"))
+        .select("doc", F.posexplode("cut").alias("place", "piece"))
+        .select("doc", "place", "piece.*")
+        .where(F.col("value").isNotNull())
+        .select("doc", "place", "kind", "value", size.alias("size"), F.lower(F.regexp_replace(words, r"\s+", " ")).alias("context"))
+        .distinct()  # repeated rows
     )
+    so_far = Window.partitionBy("doc", "kind").orderBy("place")
+    placed = rows.withColumn("end", F.sum("size").over(so_far).cast("int"))
+    found = placed.withColumn("start", F.col("end") - F.length("value"))
+    valid = [(F.col("kind") == kind) & holds(kind, F.col("value")) for kind in PATTERNS]
+    return found.where(reduce(Column.__or__, valid)).select("doc", "kind", "start", "end", "value", "context")
 
 
 def score_contexts(found: DataFrame, rounds: int, min_seeds: int, min_score: float) -> DataFrame:
@@ -146,34 +152,35 @@ def find_identifiers(
     Returns per document ``id_col`` and two arrays of ``start``, ``end`` (characters, end
     exclusive) and ``kind``, ordered by start and then as in ``KINDS``: ``base`` holds what the
     fixed patterns find, ``spans`` adds numbers that stand after the last two words of a context
-    proven by at least ``min_seeds`` distinct identifiers and a score of ``min_score``.  Added
-    spans never overlap base spans.  Ids must be distinct and not null.  Null and empty texts
-    have no spans; other columns are ignored, whatever their names.
+    proven by at least ``min_seeds`` distinct card or phone numbers and a score of ``min_score``.
+    Added spans never overlap base spans.  Null and empty texts have no spans; rows without an id and
+    repeated rows each get their own spans; other columns are ignored, whatever their names.
     """
     session.checkpoint_root(docs.sparkSession)
     found = candidates(docs, id_col, text_col).checkpoint()
-    proven = score_contexts(found, rounds, min_seeds, min_score)
+    # A number is no e-mail or IP address, whatever stands before it.
+    proven = score_contexts(found, rounds, min_seeds, min_score).where(F.col("proves").isin("card", "phone"))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
     span = F.struct("start", rank.alias("rank"), "end", "kind")
-    base = found.where(F.col("kind") != "number").groupBy("id").agg(F.array_sort(F.collect_list(span)).alias("base"))
+    base = found.where(F.col("kind") != "number").groupBy("doc").agg(F.array_sort(F.collect_list(span)).alias("base"))
     added = (
         found.where(F.col("kind") == "number")
         .join(proven, "context")
         .withColumn("kind", F.col("proves"))
-        .groupBy("id")
+        .groupBy("doc")
         .agg(F.collect_list(span).alias("added"))
     )
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    both = base.join(added, "id", "full").select(
-        "id", F.coalesce("base", none).alias("base"), F.coalesce("added", none).alias("added")
+    both = base.join(added, "doc", "full").select(
+        "doc", F.coalesce("base", none).alias("base"), F.coalesce("added", none).alias("added")
     )
     apart = F.filter(
         "added",
         lambda a: ~F.exists("base", lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"])),
     )
-    every = both.select("id", "base", F.array_sort(F.concat("base", apart)).alias("spans"))
+    every = both.select("doc", "base", F.array_sort(F.concat("base", apart)).alias("spans"))
     return (
-        docs.select(F.col(id_col).alias("id"))
-        .join(every, "id", "left")
+        docs.select(F.col(id_col).alias("id"), document_key(id_col, text_col).alias("doc"))
+        .join(every, "doc", "left")
         .select(F.col("id").alias(id_col), F.coalesce("base", none).alias("base"), F.coalesce("spans", none).alias("spans"))
     )

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline import session
@@ -90,22 +90,30 @@ def near_copies(docs: DataFrame, text_col: str, copies: DataFrame) -> DataFrame:
     return found.where("class_id != copy").select("copy", F.col("class_id").alias("group")).checkpoint()
 
 
+def normalised(line: Column) -> Column:
+    """A line in lower case without white space at its ends, as lines are compared."""
+    return F.btrim(F.lower(line), F.lit(WHITE_SPACE.decode()))
+
+
+def without_lines(text: Column, common: Column) -> Column:
+    """The text without the lines whose normalised forms have a hash in ``common``; null removes none."""
+    rest = F.filter(F.split(text, "\n", -1), lambda x: ~F.array_contains(common, F.xxhash64(normalised(x))))
+    return F.when(common.isNull(), text).otherwise(F.array_join(rest, "\n"))
+
+
 def boilerplate_words(
     docs: DataFrame, id_col: str, text_col: str, host_col: str, min_docs: int, max_share: float
 ) -> DataFrame:
-    """Words of each document that stand in lines common on its host, where there are any.
+    """Lines of each document that are common on its host (``common_lines``, hashes) and their words.
+
+    Documents without such lines are left out.
 
     A line is common when at least ``min_docs`` distinct texts of the host hold it and they make
     up more than ``max_share`` of the host's distinct texts.  Copies and near copies of a text
     count once, so a text is not held against them.
     """
     session.checkpoint_root(docs.sparkSession)
-    lines = F.array_distinct(
-        F.transform(
-            F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), "\n"),
-            lambda x: F.btrim(x, F.lit(WHITE_SPACE.decode())),
-        )
-    )
+    lines = F.array_distinct(F.transform(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), normalised))
     host = F.xxhash64(F.col(host_col).isNull(), F.col(host_col)).alias("host")
     texts = docs.select(host, F.xxhash64(text_col).alias("copy"))
     held = (
@@ -152,9 +160,11 @@ def boilerplate_words(
         .where(F.col("n") > max_share * F.col("texts"))
         .select(*line)
     )
-    words = shared.join(common, line).groupBy("host", "copy").agg(F.sum("words").alias("n_common_words"))
+    words = shared.join(common, line).groupBy("host", "copy").agg(
+        F.sum("words").alias("n_common_words"), F.collect_set("h1").alias("common_lines")
+    )
     ids = docs.select(F.col(id_col).alias("id"), host, F.xxhash64(text_col).alias("copy"))
-    return ids.join(broadcast_if_small(words.checkpoint()), ["host", "copy"]).select("id", "n_common_words")
+    return ids.join(broadcast_if_small(words.checkpoint()), ["host", "copy"]).select("id", "n_common_words", "common_lines")
 
 
 def judge_documents(
@@ -174,7 +184,8 @@ def judge_documents(
     repeated windows of eight words.  ``depleted``: over ``max_common`` percent of the words
     stand in lines common on the host (see :func:`boilerplate_words`; a null host is a host of
     its own).  ``kept`` is false for either.  Words are runs of characters other than ASCII white
-    space.  Returns ``id_col``, the measures and the verdicts; ids must be distinct and not null.
+    space.  Returns ``id_col``, the measures, the verdicts and ``common_lines``, which
+    :func:`without_lines` removes from the text (null: none); ids must be distinct and not null.
     A null text has no words and fails.  Other columns are ignored, whatever their names.
     """
     measures = measure_texts(docs, id_col, text_col)
@@ -193,5 +204,6 @@ def judge_documents(
             base.alias("base_failed"),
             depleted.alias("depleted"),
             (~base & ~depleted).alias("kept"),
+            "common_lines",
         )
     )
