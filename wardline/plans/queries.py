@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import session
-from wardline.operators import analytics, audit, conform, dedup, governance, publish, quality
+from wardline.functions import rule_sets
+from wardline.operators import analytics, audit, conform, dedup, episodes, governance, linkage, publish, quality, release
 from wardline.operators import bronze as bronze_ops
-from wardline.plans import jobs
+from wardline.plans import jobs, masks
 from wardline.plans.admissions import AdmissionFeed
 from wardline.plans.tables import TableStore
+from wardline.plans.value_history import ValueHistory
 from wardline.plans.versions import AdmissionVersions
 from wardline.schema import GOLD_COLUMNS
 from wardline.sources import landing
@@ -147,6 +149,18 @@ def validate_admissions(spark: SparkSession, folder: str) -> DataFrame:
     return _feed(spark, folder).validated
 
 
+def rule_change_preview(spark: SparkSession, folder: str, proposed: DataFrame | None = None) -> DataFrame:
+    """Admissions whose errors would change under the ``proposed`` rule table, kept beside the current one."""
+    feed = _feed(spark, folder)
+    path = session.scratch_dir(spark, "rules")
+    spark.createDataFrame(rule_sets.CURRENT_RULES, rule_sets.RULE_TABLE).write.parquet(f"{path}/current")
+    if proposed is None:
+        proposed = spark.createDataFrame(rule_sets.stricter_codes(), rule_sets.RULE_TABLE)
+    proposed.write.parquet(f"{path}/proposed")
+    current, proposed = (spark.read.parquet(f"{path}/{name}") for name in ("current", "proposed"))
+    return rule_sets.changed_errors(feed.deduped, current, proposed, feed.as_of)
+
+
 def silver_valid(spark: SparkSession, folder: str) -> DataFrame:
     return _feed(spark, folder).valid
 
@@ -392,9 +406,10 @@ def admission_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_from_files(spark: SparkSession, uploads: str, tenant_config: DataFrame) -> DataFrame:
-    """All jobs over the text files below ``uploads``; the gold admissions by their table name."""
+    """All jobs over the feeds' text files below ``uploads``; the gold admissions by their table name."""
     store = TableStore(spark, session.scratch_dir(spark, "uploads"))
-    jobs.full_refresh(spark, store, landing.read_files(spark, uploads), tenant_config)
+    lines = landing.read_feed_files(spark, uploads, landing.active_feeds(tenant_config))
+    jobs.full_refresh(spark, store, lines, tenant_config)
     store.publish()
     return spark.table("gold.csv_admissions").select(*GOLD_COLUMNS)
 
@@ -430,6 +445,22 @@ def research_extract(spark: SparkSession, folder: str, k: int = 11) -> DataFrame
     return governance.research_extract(_feed(spark, folder).valid, k)
 
 
+def phi_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh, publish lasting masked views, and count the identifying values each reader sees."""
+    feed, policies = _feed(spark, folder), _table(spark, folder, "mask_policies")
+    store = TableStore(spark, session.scratch_dir(spark, "masked"))
+    jobs.full_refresh(spark, store, feed.lines, feed.tenant_config, feed.as_of, feed.run_ts)
+    masks.publish_masked_views(store, _table(spark, folder, "phi_members"), policies)
+    return masks.phi_exposure(spark, policies)
+
+
+def pseudonymous_release(spark: SparkSession, folder: str, secret: str = "release-one") -> DataFrame:
+    """Admissions under the keys of one release, stored as a table that holds no secret."""
+    path = session.scratch_dir(spark, "release")
+    release.pseudonymous(_feed(spark, folder).gold, secret).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- analytics --------------------------------------------------------------------------
 
 
@@ -506,11 +537,23 @@ def admissions_moving_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_linkage(spark: SparkSession, folder: str) -> DataFrame:
     """Admissions grouped into persons by shared (tenant, MRN) or name and birth date."""
-    from wardline.operators import linkage
-
     return linkage.person_ids(_feed(spark, folder).gold)
 
 
+def care_episodes(spark: SparkSession, folder: str, max_gap_hours: int = 24) -> DataFrame:
+    """Stays of one person that overlap or follow closely, in whichever hospitals."""
+    gold = _feed(spark, folder).gold
+    return episodes.care_episodes(gold, linkage.person_ids(gold), max_gap_hours)
+
+
+def field_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct values of each raw field by month, from stored summaries of the files."""
+    feed = _feed(spark, folder)
+    history = ValueHistory(spark, session.scratch_dir(spark, "values"))
+    history.extend(feed.lines, feed.tenant_config)
+    return history.by_month()
+
+
 def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Risk of return within 30 days for admissions discharged 2025-06-01 .. 2025-12-01."""
     from wardline.operators import models

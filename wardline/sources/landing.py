@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.schema import LANDED_LINES
 from wardline.sources.small import broadcast_if_small
 
 FEED_TYPE = "csv_admission"
@@ -23,6 +25,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _file_lines(reader: DataFrameReader, root: str, paths: str) -> DataFrame:
+    """Lines of the text files under ``paths`` with file paths relative to ``root``."""
+    store = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    base = re.sub(store, "", root).rstrip("/") + "/"
+    # The path comes as a URI: its escapes are undone, while a plus sign stands for itself.
+    full = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", store, ""), F.lit("+"), F.lit("%2B")))
+    return reader.option("pathGlobFilter", "*.txt").text(paths).select(
+        F.substring(full, len(base) + 1, 2**31 - 1).alias("file_path"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded ``*.txt`` files at any depth below ``root`` as landed lines.
 
@@ -30,21 +46,27 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     to it, as feed folders in the tenant configuration are; ``landed_at`` is the file's
     modification time.  Spark splits large files among tasks, so ``line_no`` is not known (NULL).
     """
-    store = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-    base = re.sub(store, "", root).rstrip("/") + "/"
-    # The path comes as a URI: its escapes are undone, while a plus sign stands for itself.
-    full = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", store, ""), F.lit("+"), F.lit("%2B")))
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.txt")
-        .text(root)
-        .select(
-            F.substring(full, len(base) + 1, 2**31 - 1).alias("file_path"),
-            F.lit(None).cast("int").alias("line_no"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value").alias("line"),
-        )
-    )
+    return _file_lines(spark.read.option("recursiveFileLookup", "true"), root, root)
+
+
+def feed_paths(root: str, feeds: DataFrame) -> str:
+    """One path pattern below ``root`` that names the folders of the given feeds and nothing else."""
+    folders = sorted({r[0] for r in feeds.select(normalized_folder(F.col("source_path"))).distinct().collect()})
+    escaped = [re.sub(r"([\\{}\[\],*?])", r"\\\1", folder) for folder in folders]
+    return f"{root.rstrip('/')}/{{{','.join(escaped)}}}"
+
+
+def read_feed_files(spark: SparkSession, root: str, feeds: DataFrame) -> DataFrame:
+    """Landed lines as :func:`read_files` gives them, but only files of ``feeds`` are listed and opened.
+
+    Folders that do not exist hold no files.
+    """
+    try:
+        return _file_lines(spark.read, root, feed_paths(root, feeds))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LANDED_LINES)
 
 
 def folder_of(path: Column) -> Column:
