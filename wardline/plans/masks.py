@@ -1,15 +1,16 @@
 """Masks that outlast the session: functions and views in the catalog, over the published tables.
 
-``governance.phi_members`` holds who may see identifying values, ``governance.mask_string`` and
+``governance.sees_phi`` looks up who may see identifying values, ``governance.mask_string`` and
 ``governance.mask_date`` are the masks, and ``masked.<layer>_<table>`` shows each stored table to
-whoever queries it.  The views look members up at every read, so a changed list counts at once, and
-they name the published tables, so a new refresh needs no new views.  Readers must have access to
-the views only: the stored files stay in clear.
+whoever queries it.  The list of members is read by its path at every query, so a changed list counts
+at once in all sessions.  The views name the published tables, so a new refresh needs no new views; a
+session that read a table before it was published anew sees the new rows after ``REFRESH TABLE``.
+Readers must have access to the views only: the stored files stay in clear.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.governance import AUTHORIZED_GROUP, MASKED_TEXT, PHI_COLUMNS, authorized_readers, bound_masks
@@ -18,7 +19,7 @@ from wardline.schema import TABLE_NAMES
 
 FUNCTIONS_SQL = [
     f"""CREATE OR REPLACE FUNCTION governance.sees_phi(reader STRING) RETURNS BOOLEAN
-        RETURN EXISTS (SELECT 1 FROM governance.phi_members
+        RETURN EXISTS (SELECT 1 FROM parquet.`{{members}}`
                        WHERE user_name = reader AND group_name = '{AUTHORIZED_GROUP}')""",
     f"""CREATE OR REPLACE FUNCTION governance.mask_string(value STRING, visible BOOLEAN) RETURNS STRING
         RETURN CASE WHEN visible THEN value ELSE '{MASKED_TEXT}' END""",
@@ -28,9 +29,13 @@ FUNCTIONS_SQL = [
 MASKS = {"mask_string": "string", "mask_date": "date"}
 
 
-def set_members(members: DataFrame) -> None:
+def members_path(store: TableStore) -> str:
+    return f"{store.root.rstrip('/')}/governance/phi_members"
+
+
+def set_members(store: TableStore, members: DataFrame) -> None:
     """Replace the list of readers and their groups; the next read of any masked view follows it."""
-    members.select("user_name", "group_name").write.insertInto("governance.phi_members", overwrite=True)
+    members.select("user_name", "group_name").write.mode("overwrite").parquet(members_path(store))
 
 
 def _masked(column: str, kind: str, mask: str | None) -> str:
@@ -51,10 +56,9 @@ def publish_masked_views(store: TableStore, members: DataFrame, policies: DataFr
     store.publish()
     for database in ("governance", "masked"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/{database}'")
-    spark.sql("CREATE TABLE IF NOT EXISTS governance.phi_members (user_name STRING, group_name STRING) USING parquet")
-    set_members(members)
+    set_members(store, members)
     for statement in FUNCTIONS_SQL:
-        spark.sql(statement)
+        spark.sql(statement.replace("{members}", members_path(store)))
     views = []
     for name in TABLE_COLUMNS:
         layer, table = TABLE_NAMES[name]
@@ -66,9 +70,10 @@ def publish_masked_views(store: TableStore, members: DataFrame, policies: DataFr
     return views
 
 
-def phi_exposure(spark: SparkSession, policies: DataFrame) -> DataFrame:
+def phi_exposure(store: TableStore, policies: DataFrame) -> DataFrame:
     """Per reader, published table and identifying column: how many values the reader sees in clear."""
-    members = spark.table("governance.phi_members")
+    spark = store.spark
+    members = spark.read.parquet(members_path(store))
     columns = []
     for (layer, table), names in PHI_COLUMNS.items():
         masks = bound_masks(policies, layer, table)

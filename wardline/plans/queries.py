@@ -451,7 +451,7 @@ def phi_exposure(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, session.scratch_dir(spark, "masked"))
     jobs.full_refresh(spark, store, feed.lines, feed.tenant_config, feed.as_of, feed.run_ts)
     masks.publish_masked_views(store, _table(spark, folder, "phi_members"), policies)
-    return masks.phi_exposure(spark, policies)
+    return masks.phi_exposure(store, policies)
 
 
 def pseudonymous_release(spark: SparkSession, folder: str, secret: str = "release-one") -> DataFrame:

@@ -52,8 +52,9 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 def feed_paths(root: str, feeds: DataFrame) -> str:
     """One path pattern below ``root`` that names the folders of the given feeds and nothing else."""
     folders = sorted({r[0] for r in feeds.select(normalized_folder(F.col("source_path"))).distinct().collect()})
-    escaped = [re.sub(r"([\\{}\[\],*?])", r"\\\1", folder) for folder in folders]
-    return f"{root.rstrip('/')}/{{{','.join(escaped)}}}"
+    # Signs with a meaning in patterns stand for any sign: lines are matched to feeds by exact path later.
+    plain = [re.sub(r"[\\{}\[\],*?]", "?", folder) for folder in folders]
+    return f"{root.rstrip('/')}/{{{','.join(plain)}}}"
 
 
 def read_feed_files(spark: SparkSession, root: str, feeds: DataFrame) -> DataFrame:
