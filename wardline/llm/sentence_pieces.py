@@ -27,6 +27,7 @@ from wardline.llm import repeats
 
 SPACE_MARK = "▁"
 SLICE_BYTES = 3 << 19
+BATCH_ROWS = 1_000  # rows whose pieces are handed on together
 DRAW_BITS = 40
 
 
@@ -202,17 +203,26 @@ def sample(vocab: Vocabulary, body: np.ndarray, ends: np.ndarray, keys: np.ndarr
 
 
 def _with_column(df: DataFrame, name: str, kind: T.DataType, make, *inputs) -> DataFrame:
-    """``df`` with one more column computed from Arrow batches of ``inputs``."""
+    """``df`` with one more column computed from ``inputs``: text columns by name, or expressions."""
     own = df.drop(name)
     schema = T.StructType([*own.schema.fields, T.StructField(name, kind)])
     width, names = len(own.columns), schema.names
+    added, places = [], []
+    for column in inputs:
+        if isinstance(column, str) and column in own.columns and own.schema[column].dataType == T.StringType():
+            places.append(own.columns.index(column))  # sent once
+        else:
+            places.append(width + len(added))
+            added.append(F.col(column).cast("string") if isinstance(column, str) else column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = batch.columns
-            yield pa.RecordBatch.from_arrays([*arrays[:width], make(*arrays[width:])], names=names)
+            for low in range(0, len(batch), BATCH_ROWS):
+                arrays = batch.slice(low, BATCH_ROWS).columns
+                yield pa.RecordBatch.from_arrays([*arrays[:width], make(*(arrays[i] for i in places))], names=names)
 
-    return own.select("*", *(c.alias(f"_input_{i}") for i, c in enumerate(inputs))).mapInArrow(run, schema)
+    sent = df.select("*", *(c.alias(f"_input_{i}") for i, c in enumerate(added))).drop(name)
+    return sent.mapInArrow(run, schema)
 
 
 def model_bytes(path: str | None) -> bytes:
@@ -258,7 +268,7 @@ def encode(
         return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
 
     key = F.xxhash64(F.lit(seed), F.col(key_col))
-    return _with_column(docs, out_col, T.ArrayType(T.IntegerType()), make, F.col(text_col).cast("string"), key)
+    return _with_column(docs, out_col, T.ArrayType(T.IntegerType()), make, text_col, key)
 
 
 def decode(
