@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardline import session
 from wardline.functions import rule_sets
-from wardline.operators import analytics, audit, conform, dedup, episodes, governance, linkage, publish, quality, release
+from wardline.operators import analytics, audit, conform, corrections, dedup, episodes, governance, linkage, publish, quality, release
 from wardline.operators import bronze as bronze_ops
 from wardline.plans import jobs, masks
 from wardline.plans.admissions import AdmissionFeed
@@ -573,3 +573,13 @@ def stay_length_model(spark: SparkSession, folder: str) -> DataFrame:
     from wardline.operators import models
 
     return models.stay_predictions(_feed(spark, folder).gold)
+
+
+def correction_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined admissions as uploaded lines with their reasons, also written as a file per tenant."""
+    feed = _feed(spark, folder)
+    root = session.scratch_dir(spark, "corrections")
+    corrections.correction_requests(feed.lines, feed.feeds, feed.as_of).write.parquet(f"{root}/requests")
+    requests = spark.read.parquet(f"{root}/requests")
+    corrections.write_correction_files(requests, f"{root}/files")
+    return requests
