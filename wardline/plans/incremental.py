@@ -82,8 +82,10 @@ class IncrementalAdmissions:
             return None
 
     def _overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
+        # Rows of one folder are brought together, or every task would write a small file to each.
+        gathered = df.hint("rebalance", *partition_by)
         (
-            df.write.format(self.fmt)
+            gathered.write.format(self.fmt)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)

@@ -13,6 +13,7 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wardline.schema import LANDED_LINES
 from wardline.sources.small import broadcast_if_small
@@ -25,7 +26,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _file_lines(reader: DataFrameReader, root: str, paths: str) -> DataFrame:
+def _file_lines(reader: DataFrameReader | DataStreamReader, root: str, paths: str) -> DataFrame:
     """Lines of the text files under ``paths`` with file paths relative to ``root``."""
     store = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
     base = re.sub(store, "", root).rstrip("/") + "/"
@@ -57,13 +58,18 @@ def feed_paths(root: str, feeds: DataFrame) -> str:
     return f"{root.rstrip('/')}/{{{','.join(plain)}}}"
 
 
+def feed_file_lines(reader: DataFrameReader | DataStreamReader, root: str, feeds: DataFrame) -> DataFrame:
+    """Landed lines of the files in the folders of ``feeds``, read at once or as a stream."""
+    return _file_lines(reader, root, feed_paths(root, feeds))
+
+
 def read_feed_files(spark: SparkSession, root: str, feeds: DataFrame) -> DataFrame:
     """Landed lines as :func:`read_files` gives them, but only files of ``feeds`` are listed and opened.
 
     Folders that do not exist hold no files.
     """
     try:
-        return _file_lines(spark.read, root, feed_paths(root, feeds))
+        return feed_file_lines(spark.read, root, feeds)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
