@@ -9,7 +9,7 @@ from wardline.plans import queries as q
 from .conftest import data_dir
 
 
-@pytest.mark.parametrize("report", [q.readmission_risk_model, q.stay_length_model])
+@pytest.mark.parametrize("report", [q.readmission_risk_model, q.stay_length_model, q.care_episodes, q.patient_linkage])
 def test_result_does_not_depend_on_the_landed_text(spark, report):
     result = report(spark, data_dir("sf0.001"))
     assert result.count() > 0

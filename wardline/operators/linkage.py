@@ -20,6 +20,11 @@ PATIENT = ["tenant_id", "mrn"]
 IDENTITY = ["_first", "_last", "_dob"]
 
 
+def identity_columns(gold: DataFrame, *extra: str) -> DataFrame:
+    """The columns by which persons are told apart, and those named in ``extra``."""
+    return gold.select("admission_id", *PATIENT, "patient_first_name", "patient_last_name", "date_of_birth", *extra)
+
+
 def identity_keys(gold: DataFrame) -> DataFrame:
     """Admissions with their patient and (when complete) their identity key."""
     return gold.select(
