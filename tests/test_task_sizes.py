@@ -19,3 +19,8 @@ def test_field_count_with_and_without_quotes(spark):
     lines = {"a,b,c": 3, "": 1, ",,": 3, '"a,b",c': 2, 'a"b,c"': 2, '"a ""b,c"" d",e,': 3, '"open,a': 1}
     rows = spark.createDataFrame([(line,) for line in lines], "line string").select("line", field_count(F.col("line")))
     assert {r[0]: r[1] for r in rows.collect()} == lines
+
+
+def test_parts_of_a_shuffle_are_many_before_they_are_merged(spark):
+    plan = spark.range(9).groupBy((F.col("id") % 3).alias("k")).count()._jdf.queryExecution().executedPlan().toString()
+    assert ", 1000)" in plan
