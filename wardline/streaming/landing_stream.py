@@ -103,12 +103,17 @@ def start_hourly_admissions(
     as_of=quality.DEFAULT_AS_OF,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain distinct admissions per tenant and admit hour from arriving drops.
 
     Keys are de-duplicated in streaming state without a watermark (a late file must still
     count), held in the RocksDB state store so state can exceed memory.  Each micro-batch
     emits the hours it changed with their new totals.
+
+    Every batch opens and saves all parts of the state, which takes its time also for small ones.
+    So there are only ``state_partitions`` of them, by default two for each task that can run at
+    once.  A checkpoint keeps the number it was begun with.
     """
     session.prepare(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
@@ -131,7 +136,12 @@ def start_hourly_admissions(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
     )
-    return _trigger(writer, available_now).start()
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", state_partitions or 2 * spark.sparkContext.defaultParallelism)
+    try:  # a query keeps the settings that it was started with
+        return _trigger(writer, available_now).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
 
 
 def read_hourly_admissions(spark: SparkSession, output: str) -> DataFrame:
