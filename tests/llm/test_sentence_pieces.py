@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -54,3 +55,14 @@ def test_segmentations_are_drawn_by_their_weight():
     assert set(drawn) <= set(expected)
     for way, p in expected.items():
         assert abs(drawn[way] / n - p) < 5 * (p / n) ** 0.5 + 1e-3
+
+
+def test_memory_of_a_slice_is_bounded():
+    vocab = sp.vocabulary(sp.model_bytes(None))
+    letters = np.random.default_rng(1).integers(97, 123, sp.SLICE_BYTES).astype(np.uint8)
+    letters[::7] = 32  # made-up words, hardly any of them twice
+    tracemalloc.start()
+    sp.sample(vocab, letters, np.array([len(letters)]), np.zeros(1, dtype=np.uint64), 1.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 128 << 20

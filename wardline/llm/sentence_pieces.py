@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from wardline.llm import repeats
 
 SPACE_MARK = "▁"
-SLICE_BYTES = 3 << 19
+SLICE_BYTES = 1 << 19  # text segmented at once, at up to 200 bytes of memory for each of its own
 BATCH_ROWS = 1_000  # rows whose pieces are handed on together
 DRAW_BITS = 40
 
