@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from wardline.plans import queries as q
 
@@ -14,3 +16,10 @@ def test_result_does_not_depend_on_the_landed_text(spark, report):
     result = report(spark, data_dir("sf0.001"))
     assert result.count() > 0
     assert not [path for path in result.inputFiles() if "landed_lines" in path]
+
+
+def test_risk_is_scored_after_the_session_has_observed_a_table(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    assert q.readmission_risk_model(spark, data_dir("sf0.001")).where("risk BETWEEN 0 AND 1").count() > 0
