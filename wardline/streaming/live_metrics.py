@@ -9,71 +9,24 @@ value leaves no trace.  Reports combine the stored months, which are far fewer t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline import session
-from wardline.functions.stats import round_half_up_mean
 from wardline.operators import publish, quality
-from wardline.plans.incremental import MONTH, IncrementalAdmissions
-from wardline.schema import METRIC_COLUMNS
+from wardline.plans.incremental import IncrementalAdmissions
 from wardline.sources import landing
 
-SUMS = "gold/monthly_sums"
-GROUP = ["metric_type", "tenant_id", "tenant_name", "dimension"]
-
-
-def monthly_sums(valid: DataFrame) -> DataFrame:
-    """Per group of the gold metrics and admit month: admissions, known stays, their sum and extremes."""
-    groups = [
-        F.struct(F.lit(label).alias("metric_type"), F.col(column).alias("dimension"))
-        for label, column in publish.METRIC_BREAKDOWNS
-    ]
-    stay = F.col("length_of_stay_days")
-    rows = valid.select("tenant_id", "tenant_name", MONTH, stay, F.inline(F.array(*groups)))
-    return rows.groupBy(*GROUP, MONTH).agg(
-        F.count("*").alias("admissions"),
-        F.count(stay).alias("stays"),
-        F.sum(stay).alias("days"),
-        F.min(stay).alias("shortest"),
-        F.max(stay).alias("longest"),
-    )
-
-
-def combine_months(sums: DataFrame) -> DataFrame:
-    """The gold metrics from the stored months of each group."""
-    by_department = F.col("metric_type") == "by_department"
-    has_mean = by_department | (F.col("metric_type") == "by_admit_type")
-    return (
-        sums.where("admissions > 0")
-        .groupBy(*GROUP)
-        .agg(
-            F.sum("admissions").alias("admission_count"),
-            F.when(has_mean, round_half_up_mean(F.sum("days"), F.sum("stays"))).alias("avg_length_of_stay_days"),
-            F.when(by_department, F.min("shortest")).alias("min_length_of_stay_days"),
-            F.when(by_department, F.max("longest")).alias("max_length_of_stay_days"),
-        )
-        .select(*METRIC_COLUMNS)
-    )
-
 
 class LiveMetrics(IncrementalAdmissions):
     """Merges arriving files into current admissions and renews the sums of the months they touch."""
 
-    def _publish_gold(self, state: DataFrame, touched: DataFrame) -> None:
-        sums = monthly_sums(state.where(F.col("validation_status") == "VALID"))
-        # A row without admissions replaces a month that lost its last one.
-        months = touched.where(F.col(MONTH).isNotNull()).withColumn("admissions", F.lit(0).cast("bigint"))
-        self._overwrite_partitions(sums.unionByName(months, allowMissingColumns=True), SUMS, ["tenant_id", MONTH])
+    def _publish_gold(self, valid: DataFrame, touched: list[tuple]) -> None:
+        self._renew_sums(valid, touched)
 
     def gold(self) -> DataFrame:
         """The current valid admissions with their keys."""
         return publish.gold_admissions(self.silver_valid())
 
-    def metrics(self) -> DataFrame:
-        """The gold metrics of all files merged so far."""
-        return combine_months(self._read(SUMS))
-
 
 def start_live_metrics(
     spark: SparkSession,
@@ -94,7 +47,6 @@ def start_live_metrics(
     more than ``max_file_age`` are not read.  A batch repeated after a stop changes nothing.
     """
     session.prepare(spark)
-    session.checkpoint_root(spark)
     merger = LiveMetrics(spark, state_root, tenant_config, as_of)
     feeds = landing.require_feeds(landing.active_feeds(tenant_config))
     reader = spark.readStream.option("maxFileAge", max_file_age)
