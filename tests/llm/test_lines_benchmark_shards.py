@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -71,6 +72,17 @@ def test_benchmark_windows_are_found_in_documents(spark, monkeypatch, part_words
     assert spans[2] == ["tiny\n ANSWER, tiny answer"]
 
 
+def test_a_scan_holds_the_words_of_one_text_at_a_time():
+    texts = ["some words of a made text " * 500] * 200
+    automaton = decontamination.build([("q", "a made text")], 10)
+    tracemalloc.start()
+    sizes, hits = decontamination.find_hits(texts, [automaton])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [3000] * 200 and all(sum(hit) == 1500 for hit, _ in hits.values()) and len(hits) == 200
+    assert peak < 5_000_000  # all the words at once take over 20 MB
+
+
 def test_every_shard_has_its_exact_size_and_gapless_slots(spark, scratch):
     rows = [(i if i % 7 else None, f"t{i % 50}", 5) for i in range(1003)]
     spark.createDataFrame(rows, "k long, text string, shard int").repartition(9).write.parquet(f"{scratch}/t")

@@ -9,7 +9,7 @@ size: the usual benchmark is one part, a very large one is scanned part by part.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -64,6 +64,28 @@ def _built(part: Broadcast, length: int):
     return build(part.value, length)
 
 
+def find_hits(
+    texts: list[str | None], automata: Iterable[tuple[dict[bytes, str], ahocorasick.Automaton]]
+) -> tuple[list[int], dict[int, tuple[bytearray, set[str]]]]:
+    """Number of words of each text and, for texts with a window in them, the hit words and the items.
+
+    Texts are split one at a time, since split text takes many times the memory of the text.
+    """
+    sizes: list[int] = []
+    hits: dict[int, tuple[bytearray, set[str]]] = {}
+    for numbers, automaton in automata:
+        sizes = []
+        for row, text in enumerate(texts):
+            own = words(text)
+            sizes.append(len(own))
+            coded = "".join([numbers.get(w, UNKNOWN) for w in own])
+            for end, (size, items) in automaton.iter(coded):
+                hit, found = hits.setdefault(row, (bytearray(len(own)), set()))
+                hit[end - size + 1 : end + 1] = b"\1" * size
+                found |= items
+    return sizes or [len(words(text)) for text in texts], hits
+
+
 def _spans(text: str, hit: bytearray) -> list[dict[str, int]]:
     """Runs of hit words as character offsets of the text."""
     raw, spans, last = text.encode(), [], -2
@@ -107,22 +129,13 @@ def find_benchmark_text(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            split = [words(t) for t in texts]
-            hits: dict[int, tuple[bytearray, set[str]]] = {}
-            for part in parts:
-                numbers, automaton = _built(part, length)
-                for row, own in enumerate(split):
-                    coded = "".join([numbers.get(w, UNKNOWN) for w in own])
-                    for end, (size, items) in automaton.iter(coded):
-                        hit, found = hits.setdefault(row, (bytearray(len(own)), set()))
-                        hit[end - size + 1 : end + 1] = b"\1" * size
-                        found |= items
+            sizes, hits = find_hits(texts, (_built(part, length) for part in parts))
             none = (b"", ())
             rows = [hits.get(i, none) for i in range(len(texts))]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
-                    pa.array([len(w) for w in split], pa.int64()),
+                    pa.array(sizes, pa.int64()),
                     pa.array([sum(hit) for hit, _ in rows], pa.int64()),
                     pa.array([sorted(items) for _, items in rows], pa.list_(pa.string())),
                     pa.array(
