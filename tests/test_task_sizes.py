@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from wardline import session
+from wardline.plans.tables import TableStore
 from wardline.sources.landing import folder_of, name_of
 from wardline.sources.records import field_count
 
@@ -24,3 +26,14 @@ def test_field_count_with_and_without_quotes(spark):
 def test_parts_of_a_shuffle_are_many_before_they_are_merged(spark):
     plan = spark.range(9).groupBy((F.col("id") % 3).alias("k")).count()._jdf.queryExecution().executedPlan().toString()
     assert ", 1000)" in plan
+
+
+def test_a_large_stored_file_is_read_by_many_small_tasks(spark, scratch):
+    store, row = TableStore(spark, scratch), F.col("id").cast("string")
+    rows = spark.range(300_000).select(F.lit("t").alias("tenant_id"), *[F.md5(F.concat(row, F.lit(c))).alias(c) for c in "abcd"])
+    store.replace(rows.coalesce(1), "large")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with session.reading_small_parts(spark):
+        tasks = store.read("large").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 300_000 and max(t["count"] for t in tasks) <= 100_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
