@@ -27,3 +27,13 @@ def test_only_key_file_and_digest_are_joined(spark):
     assert [r.same_values for r in losers.collect()] == [False] * 5
     widths = _joined_widths(losers._jdf.queryExecution().optimizedPlan())
     assert widths and max(widths) <= len(ADMISSION_KEY) + 2
+
+
+def test_summary_from_stored_duplicates_is_that_of_the_rows(spark):
+    at = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    keys = [("t1", "m", at)] * 3 + [("t1", None, None)] * 2 + [("t1", "n", at), ("t2", "m", at)]
+    rows = spark.createDataFrame(keys, "tenant_id string, mrn string, admit_datetime timestamp")
+    for some in (rows, rows.dropDuplicates(), rows.limit(0)):
+        found = dedup.summary_from_duplicates(some, dedup.typed_duplicates(some))
+        assert found.schema.names == dedup.dedup_summary(some).schema.names
+        assert found.collect() == dedup.dedup_summary(some).collect()
